@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship these helpers to Python workers by value, so workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,12 +53,12 @@ def decode_query_value(value: str | None) -> str | None:
     return _ESCAPE_RUN.sub(_decode_escape_run, value.replace("+", " "))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _city_key_udf(values: pd.Series) -> pd.Series:
     return values.map(city_key_text, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _decode_query_udf(values: pd.Series) -> pd.Series:
     return values.map(decode_query_value, na_action="ignore")
 
