@@ -1,10 +1,14 @@
-"""PageRank over a weighted edge list, by power iteration on Spark.
+"""PageRank over a weighted edge list, by Jacobi iteration on Spark.
 
-Each iteration is one join of the current scores with the normalised edges
-and one ``groupBy`` on the target node; the mass of nodes without out-edges
-is spread evenly.  Scores are cached per iteration and checkpointed to the
-session's checkpoint folder every few iterations, so the lineage stays short
-and a lost executor only recomputes from the last checkpoint.
+With dangling mass spread like the teleport term (evenly), the PageRank
+vector is the normalised solution ``s = x / sum(x)`` of the sparse system
+``x = (1-d)/N + d * P^T x`` in which nodes without out-edges pass nothing
+on (Langville and Meyer, "Deeper inside PageRank", 2004).  That system needs
+no global sum per step, so ``unroll`` steps are chained into one plan - each
+a join of the scores with the normalised edges and a ``groupBy`` on the
+target - and then checkpointed to the session's checkpoint folder: lineage
+stays short, a lost executor recomputes at most one round, and the driver
+sees one number per round.
 """
 
 from __future__ import annotations
@@ -15,20 +19,39 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_dir
 
 
+def _step(x: DataFrame, trans: DataFrame, base: float, damping: float) -> DataFrame:
+    # Each node sends its score along its out-edges and its own score back to itself (as "old"),
+    # so every node appears in the output and the plan reads the previous scores once.
+    joined = x.join(trans, x["node"] == trans["src"], "left")
+    own = F.col("x") / F.coalesce(F.col("outdeg"), F.lit(1)).cast("double")
+    messages = joined.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("dst").alias("t"), (F.col("x") * F.col("p")).alias("c"), F.lit(0.0).alias("o")),
+                F.struct(F.col("node").alias("t"), F.lit(0.0).alias("c"), own.alias("o")),
+            )
+        ).alias("m")
+    ).select("m.*").where(F.col("t").isNotNull())
+    return messages.groupBy("t").agg(F.sum("c").alias("c"), F.sum("o").alias("old")).select(
+        F.col("t").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("x"), "old"
+    )
+
+
 def pagerank(
     edges: DataFrame,
     src: str = "src",
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 200,
-    checkpoint_every: int = 10,
+    tol: float = 1e-12,
+    max_iter: int = 400,
+    unroll: int = 10,
 ) -> DataFrame:
     """Stationary scores ``(node, score)`` of the damped random walk on ``edges``.
 
-    ``s(v) = (1-d)/N + d * (sum_u s(u) w(u,v)/W(u) + sum_{u dangling} s(u)/N)``;
-    iteration stops when the L1 change falls below ``tol``.  Scores sum to 1.
+    ``s(v) = (1-d)/N + d * (sum_u s(u) w(u,v)/W(u) + sum_{u dangling} s(u)/N)``.
+    Iteration stops when a step changes the scores by less than ``tol`` (L1).
+    Scores sum to 1.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -38,51 +61,20 @@ def pagerank(
     trans = e.join(out_w, "src").select(
         "src", "dst", (F.col("w") / F.col("out_weight")).alias("p"), "outdeg"
     ).checkpoint()
-    nodes = (
-        e.select(F.col("src").alias("node"))
-        .union(e.select(F.col("dst").alias("node")))
-        .distinct()
-        .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
-        .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .checkpoint()
-    )
+    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct().checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("score"))
-    dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    for i in range(1, max_iter + 1):
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        # The current scores are read once per iteration: every node sends its share along each
-        # out-edge and a share of its own score back to itself, so the plan grows linearly.
-        joined = ranks.join(trans, ranks["node"] == trans["src"], "left")
-        own = F.col("score") / F.coalesce(F.col("outdeg"), F.lit(1)).cast("double")
-        messages = joined.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("dst").alias("t"), (F.col("score") * F.col("p")).alias("c"),
-                             F.lit(0.0).alias("o"), F.lit(None).cast("boolean").alias("d")),
-                    F.struct(F.col("node").alias("t"), F.lit(0.0).alias("c"), own.alias("o"),
-                             F.col("dangling").alias("d")),
-                )
-            ).alias("m")
-        ).select("m.*").where(F.col("t").isNotNull())
-        new = messages.groupBy("t").agg(
-            F.sum("c").alias("c"), F.sum("o").alias("old"), F.max("d").alias("dangling")
-        ).select(
-            F.col("t").alias("node"),
-            "dangling",
-            (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"),
-            "old",
-        )
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        stats = new.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("dm"),
-        ).first()
-        ranks.unpersist()
-        ranks = new.drop("old")
-        dangling_mass = stats["dm"]
-        if stats["delta"] < tol:
+    base = (1.0 - damping) / n
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    done = 0
+    while done < max_iter:
+        for _ in range(min(unroll, max_iter - done)):
+            x = _step(x.select("node", "x"), trans, base, damping)
+            done += 1
+        x = x.checkpoint()
+        delta = x.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
+        if delta < tol:
             break
-    return ranks.select(F.col("node"), F.col("score"))
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("node"), (F.col("x") / F.lit(total)).alias("score"))

@@ -86,7 +86,7 @@ def product_hit_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_clients_per_product(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_clients_per_product(log: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact hits and a HyperLogLog++ estimate of distinct clients per product."""
     return tokenize(log).groupBy("product").agg(
         F.count(F.lit(1)).alias("hits"), approx_distinct("ip", rsd).alias("approx_clients")
