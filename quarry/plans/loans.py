@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions import loans as L
 from quarry.operators.aggregate import count_if, ratio, sum_by_key, sum_or_zero
 from quarry.operators.ranking import top_k
-from quarry.operators.sketches import approx_distinct, approx_quantiles
+from quarry.operators.sketches import approx_quantiles, distinct_estimate
 from quarry.sources.files import require_columns
 
 # Columns of loan_data, in order, with their types.
@@ -293,12 +293,10 @@ def lender_share_by_state(large_raw: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("loans") / state_total)
 
 
-def approx_distinct_lenders_per_state(large_raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_lenders_per_state(large_raw: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
     """Per normalised state: exact loans and an estimate of distinct lender texts."""
-    rows = normalized_large(large_raw)
-    return rows.groupBy("state").agg(
-        F.count(F.lit(1)).alias("loans"), approx_distinct("Lender", rsd).alias("approx_lenders")
-    )
+    est = distinct_estimate(normalized_large(large_raw), "state", "Lender", rsd, exact_below)
+    return est.select("state", F.col("rows").alias("loans"), F.col("distinct").alias("approx_lenders"))
 
 
 def weekly_approvals_by_state(large_raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from quarry.functions.text import decode_query
 from quarry.operators.aggregate import count_if, ratio
 from quarry.operators.graph import pagerank
 from quarry.operators.ranking import top_k, top_n_per_group
-from quarry.operators.sketches import approx_distinct, heavy_hitters
+from quarry.operators.sketches import distinct_estimate, heavy_hitters
 
 HIT_COLUMNS = ["product", "ip", "date", "url"]
 
@@ -86,11 +86,10 @@ def product_hit_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_clients_per_product(log: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact hits and a HyperLogLog++ estimate of distinct clients per product."""
-    return tokenize(log).groupBy("product").agg(
-        F.count(F.lit(1)).alias("hits"), approx_distinct("ip", rsd).alias("approx_clients")
-    )
+def approx_clients_per_product(log: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+    """Exact hits and an estimate of distinct clients per product (see ``distinct_estimate``)."""
+    est = distinct_estimate(tokenize(log), "product", "ip", rsd, exact_below)
+    return est.select("product", F.col("rows").alias("hits"), F.col("distinct").alias("approx_clients"))
 
 
 def heavy_hitter_products(log: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
