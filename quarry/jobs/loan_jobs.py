@@ -177,6 +177,16 @@ def quarantine_bad_loan_rows(spark: SparkSession, data_dir: str, database: str =
     return stored
 
 
+def large_loan_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large-extract rows delivered more than once, with copy counts."""
+    return P.duplicate_rows(large_loans(spark, data_dir), P.RAW_LARGE_COLUMNS)
+
+
+def amount_per_job_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small-loan dollars per retained job by industry sector."""
+    return P.amount_per_job_by_sector(small_loans(spark, data_dir))
+
+
 def nonprofit_share_by_business_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-profit share per business type."""
     return P.nonprofit_share_by_business_type(_loan_data(spark, data_dir))

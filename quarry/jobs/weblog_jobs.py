@@ -169,6 +169,16 @@ def client_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.client_behavior_clusters(access_log(spark, data_dir))
 
 
+def crawler_share_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of lines and hits sent by tool-like user agents."""
+    return weblogs.crawler_share_per_day(access_log(spark, data_dir))
+
+
+def weekly_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly hits per product with the change from the week before."""
+    return weblogs.weekly_product_trend(access_log(spark, data_dir))
+
+
 def export_hits_by_day(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write product hits as Parquet partitioned by UTC event day; return what the folder holds.
 

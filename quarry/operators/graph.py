@@ -45,7 +45,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 400,
-    unroll: int = 10,
+    unroll: int = 20,
 ) -> DataFrame:
     """Stationary scores ``(node, score)`` of the damped random walk on ``edges``.
 
@@ -58,9 +58,14 @@ def pagerank(
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     e = e.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"), F.count(F.lit(1)).alias("outdeg"))
-    trans = e.join(out_w, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_weight")).alias("p"), "outdeg"
-    ).checkpoint()
+    # Hash-partitioned on the join key once, so each step only shuffles the scores.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    trans = (
+        e.join(out_w, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"), "outdeg")
+        .repartition(parts, "src")
+        .checkpoint()
+    )
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct().checkpoint()
     n = nodes.count()
     if n == 0:

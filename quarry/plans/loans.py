@@ -170,6 +170,27 @@ def duplicate_rows(raw: DataFrame, columns: list[str] = RAW_SMALL_COLUMNS) -> Da
     return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
+RAW_LARGE_COLUMNS = [
+    "LoanRange", "BusinessName", "Address", "City", "State", "Zip", "NAICSCode", "BusinessType", "NonProfit",
+    "JobsRetained", "DateApproved", "Lender",
+]
+
+
+def amount_per_job_by_sector(small_raw: DataFrame) -> DataFrame:
+    """Per two-digit NAICS sector of the small extract: loans with both an amount and jobs,
+    their dollars, jobs, and dollars per job (NULL when no jobs)."""
+    rows = small_raw.select(
+        L.naics_sector("NAICSCode").alias("sector"),
+        L.cast_double("LoanAmount").alias("amount"),
+        L.cast_int("JobsRetained").alias("jobs"),
+    ).where(F.col("amount").isNotNull() & F.col("jobs").isNotNull())
+    agg = rows.groupBy("sector").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("amount").alias("total_amount"),
+        F.sum(F.col("jobs").cast("bigint")).alias("total_jobs"),
+    )
+    return agg.withColumn("amount_per_job", ratio("total_amount", "total_jobs"))
+
+
 def nonprofit_share_by_business_type(loans: DataFrame) -> DataFrame:
     """Per exact business type: loans, non-profit loans (``NonProfit = 'Y'``) and their share."""
     agg = loans.groupBy("BusinessType").agg(

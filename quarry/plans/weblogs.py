@@ -325,3 +325,55 @@ def page_link_rank(log: DataFrame, site_host: str = "shop.example", damping: flo
     """PageRank of site paths over internal referral traffic (scores sum to 1)."""
     ranks = pagerank(internal_link_edges(log, site_host), damping=damping)
     return ranks.select(F.col("node").alias("path"), "score")
+
+
+# User agents of tools rather than browsers or the shop's apps: crawlers, spiders, HTTP libraries.
+TOOL_AGENT_PATTERN = r"(?i)bot|crawl|spider|slurp|curl|wget|python-requests|httpclient|okhttp|go-http-client"
+
+
+def crawler_share_per_day(log: DataFrame) -> DataFrame:
+    """Per UTC day: lines and product hits, and the share of each sent by tool-like user agents.
+
+    Lines need an event time; lines without a user agent (common format)
+    count as not from a tool.
+    """
+    value = F.col("value")
+    url = W.log_url(value)
+    lines = log.select(
+        W.utc_day(W.event_time(W.log_date(value))).alias("day"),
+        F.coalesce(W.log_agent(value).rlike(TOOL_AGENT_PATTERN), F.lit(False)).alias("tool"),
+        (W.log_product(url) != "").alias("is_hit"),
+    ).where(F.col("day").isNotNull())
+    agg = lines.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        count_if(F.col("tool")).alias("tool_lines"),
+        count_if(F.col("is_hit")).alias("product_hits"),
+        count_if(F.col("is_hit") & F.col("tool")).alias("tool_product_hits"),
+    )
+    return agg.select(
+        "day", "lines", "tool_lines", ratio("tool_lines", "lines").alias("tool_line_share"),
+        "product_hits", "tool_product_hits", ratio("tool_product_hits", "product_hits").alias("tool_hit_share"),
+    )
+
+
+def weekly_product_trend(log: DataFrame) -> DataFrame:
+    """Hits per product per ISO week (Monday start, UTC) with the previous week's hits and the change.
+
+    ``prev_hits`` is 0 when the product had no hits the week before;
+    ``change`` is ``hits / prev_hits - 1``, NULL when ``prev_hits`` is 0.
+    """
+    from quarry.functions.loans import week_start
+
+    hits = tokenize(log).select("product", W.utc_day(W.event_time("date")).alias("day")).where(
+        F.col("day").isNotNull()
+    )
+    weekly = hits.groupBy("product", week_start("day").alias("week_start")).agg(F.count(F.lit(1)).alias("hits"))
+    # One row per product and week reaches this window, so a product's group is bounded by the weeks covered.
+    w = Window.partitionBy("product").orderBy("week_start")
+    prev_week = F.lag("week_start").over(w)
+    prev = F.when(F.date_add(prev_week, 7) == F.col("week_start"), F.lag("hits").over(w)).otherwise(F.lit(0))
+    trend = weekly.withColumn("prev_hits", prev.cast("bigint"))
+    return trend.select(
+        "product", "week_start", "hits", "prev_hits",
+        F.when(F.col("prev_hits") > 0, F.col("hits") / F.col("prev_hits") - 1.0).alias("change"),
+    )
