@@ -6,9 +6,9 @@ vector is the normalised solution ``s = x / sum(x)`` of the sparse system
 on (Langville and Meyer, "Deeper inside PageRank", 2004).  That system needs
 no global sum per step, so ``unroll`` steps are chained into one plan - each
 a join of the scores with the normalised edges and a ``groupBy`` on the
-target - and then checkpointed to the session's checkpoint folder: lineage
-stays short, a lost executor recomputes at most one round, and the driver
-sees one number per round.
+target - and then checkpointed to the session's checkpoint folder (cached
+when the session names none): lineage stays short, a lost executor
+recomputes at most one round, and the driver sees one number per round.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_dir
+from quarry.session import cut_lineage
 
 
 def _step(x: DataFrame, trans: DataFrame, base: float, damping: float) -> DataFrame:
@@ -54,7 +54,6 @@ def pagerank(
     Scores sum to 1.
     """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     e = e.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"), F.count(F.lit(1)).alias("outdeg"))
@@ -64,20 +63,24 @@ def pagerank(
         e.join(out_w, "src")
         .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"), "outdeg")
         .repartition(parts, "src")
-        .checkpoint()
     )
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    trans = cut_lineage(trans)
+    nodes = cut_lineage(e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     base = (1.0 - damping) / n
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
     done = 0
+    previous = None
     while done < max_iter:
         for _ in range(min(unroll, max_iter - done)):
             x = _step(x.select("node", "x"), trans, base, damping)
             done += 1
-        x = x.checkpoint()
+        x = cut_lineage(x)
+        if previous is not None:
+            previous.unpersist()
+        previous = x
         delta = x.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
         if delta < tol:
             break

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -19,6 +19,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` and return a DataFrame that no longer carries its lineage.
+
+    With a checkpoint folder this is a reliable ``checkpoint()`` into it, which
+    survives the loss of any executor.  Without one the rows are cached
+    (memory, spilling to disk) and lineage is kept, so a lost cache block is
+    recomputed from its inputs.
+    """
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        checkpoint_dir(spark)
+        return df.checkpoint()
+    cached = df.cache()
+    cached.count()
+    return cached
+
+
 def local_session(app_name: str = "quarry", cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session tuned for small inputs: AQE on, UI off, UTC session time."""
     return (
