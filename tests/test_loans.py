@@ -230,3 +230,12 @@ def test_band_pivot_counts_every_row(spark):
     ])
     row = P.band_counts_per_state(large).where(F.col("state") == "TX").first()
     assert (row["band_a"], row["band_e"], row["other"]) == (1, 1, 2)
+
+
+def test_inferred_csv_for_exploration(spark, tmp_path):
+    from quarry.sources.files import scan_csv_inferred
+
+    path = tmp_path / "large.csv"
+    path.write_text("LoanRange,Zip,JobsRetained\na $5-10 million,01234,3\nb $2-5 million,75201,n/a\n")
+    types = dict(scan_csv_inferred(spark, str(path)).dtypes)
+    assert types["Zip"] == "int" and types["JobsRetained"] == "string"

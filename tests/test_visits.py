@@ -53,9 +53,9 @@ def test_sessionize_gap_rules(spark):
     assert sum(1 for k in got if k[0] == "hot") == 2
 
 
-@pytest.fixture(scope="module")
-def sample_lines(spark, data_dir):
-    log = weblog_jobs.access_log(spark, data_dir("sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sample_lines(spark, data_dir, request):
+    log = weblog_jobs.access_log(spark, data_dir(request.param))
     products = {r["line_id"]: r["product"] for r in weblogs.tokenize(log, keep=("line_id",)).collect()}
     lines = weblogs.client_lines(log).select("line_id", "ip", "event_time").collect()
     return log, [(r["ip"], r["event_time"], products.get(r["line_id"])) for r in lines]

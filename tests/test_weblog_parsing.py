@@ -157,3 +157,12 @@ def test_utc_helpers_ignore_session_zone(spark):
         assert row["h"] == int(dt.datetime(2026, 3, 2, 7, 0, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_text_file_source(spark, tmp_path):
+    from quarry.sources.files import scan_text
+
+    path = tmp_path / "access-log.txt"
+    path.write_text("\n".join([line("/shop/product/red%20widget"), "junk", "", line("/home")]) + "\n")
+    hits = weblogs.tokenize(scan_text(spark, str(path))).collect()
+    assert [(r["product"], r["ip"]) for r in hits] == [("red widget", "10.0.0.1")]
