@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import loans as P
@@ -47,7 +48,8 @@ def test_tokenize_stream_survives_a_restart(spark, data_dir):
     assert len({r["line_id"] for r in got}) == len(got)
 
 
-def test_dedupe_stream_follows_the_arrival_rule(spark):
+@pytest.mark.parametrize("immediate", [True, False])
+def test_dedupe_stream_follows_the_arrival_rule(spark, immediate):
     t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
     h = dt.timedelta(hours=1)
     # Made-up deliveries: a chain of copies 48 h apart, a copy after 73 h, and equal arrival times.
@@ -61,14 +63,37 @@ def test_dedupe_stream_follows_the_arrival_rule(spark):
     root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
     first = [r for r in rows if r[2] <= t0 + 48 * h]
     second = [r for r in rows if r[2] > t0 + 48 * h]
+    table = f"{db}.access_log_deduplicated"
     spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
-    SW.stream_dedupe(SW.log_stream(spark, f"{root}/landing", 1), db, f"{root}/ck")
+    SW.stream_dedupe(SW.log_stream(spark, f"{root}/landing", 1), db, f"{root}/ck", immediate=immediate)
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
-    SW.stream_dedupe(SW.log_stream(spark, f"{root}/landing", 1), db, f"{root}/ck")
-    kept = sorted(r["line_id"] for r in spark.table(f"{db}.access_log_deduplicated").collect())
+    SW.stream_dedupe(SW.log_stream(spark, f"{root}/landing", 1), db, f"{root}/ck", immediate=immediate)
+    if not immediate:
+        SW.drain_first_arrivals(spark, f"{root}/ck", table)
+        SW.drain_first_arrivals(spark, f"{root}/ck", table)
+    kept = sorted(r["line_id"] for r in spark.table(table).collect())
     assert kept == [1, 4, 5, 7, 8, 10]
 
 
+def test_dedupe_stream_matches_batch_rule_on_real_lines(spark, data_dir):
+    log = spark.read.parquet(f"{data_dir('sf0.01')}/access_log.parquet")
+    root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
+    for s in arrival_slices(log, 4):
+        s.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    SW.stream_dedupe(SW.log_stream(spark, f"{root}/landing", 1), db, f"{root}/ck")
+    table = f"{db}.access_log_deduplicated"
+    SW.drain_first_arrivals(spark, f"{root}/ck", table)
+    got = sorted(r["line_id"] for r in spark.table(table).collect())
+    seen: dict = {}
+    want = []
+    for r in sorted(log.select("line_id", "arrived_at", "value").collect(), key=lambda r: (r["arrived_at"], r["line_id"])):
+        prev = seen.get(r["value"])
+        if prev is None or (r["arrived_at"] - prev).total_seconds() > 72 * 3600:
+            want.append(r["line_id"])
+        seen[r["value"]] = r["arrived_at"]
+    assert got == sorted(want)
+
+
 def test_windowed_hits_with_drain_match_batch_counts(spark, data_dir):
     log = spark.read.parquet(f"{data_dir('sf0.001')}/access_log.parquet")
     root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
