@@ -136,14 +136,28 @@ def test_loan_stream_survives_restarts(spark, data_dir):
     assert bag(got) == bag(want)
 
 
-def test_live_sessions_cover_closed_visits(spark, data_dir):
-    log = spark.read.parquet(f"{data_dir('sf0.001')}/access_log.parquet")
+def test_live_sessions_with_drain_match_batch_visits(spark):
+    from quarry.plans import visits
+
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    offsets = {"10.0.0.1": [0, 600, 2400, 4201, 4201], "10.0.0.2": [100, 1900, 9000], "bot": list(range(0, 7200, 30))}
+    # Made-up lines, delivered in event-time order with no lateness.
+    events = sorted((t0 + dt.timedelta(seconds=o), ip) for ip, offs in offsets.items() for o in offs)
+    rows = []
+    for i, (ts, ip) in enumerate(events):
+        text = ts.strftime("%d/%b/%Y:%H:%M:%S +0000")
+        target = "/shop/product/mug" if i % 3 == 0 else "/home"
+        rows.append((i, "web-01/x.log", ts, f'{ip} - - [{text}] "GET {target} HTTP/1.1" 200 5 "-" "fixture/1.0"'))
+    schema = "line_id bigint, source_file string, arrived_at timestamp, value string"
     root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
-    for s in arrival_slices(log, 3):
-        s.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    third = len(rows) // 3
+    for chunk in (rows[:third], rows[third: 2 * third], rows[2 * third:]):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
     SW.stream_sessions(SW.log_stream(spark, f"{root}/landing", 1), db, f"{root}/ck")
-    got = spark.table(f"{db}.client_sessions_live").collect()
-    total = weblogs.client_lines(log).count()
-    assert 0 < sum(r["lines"] for r in got) <= total
-    for r in got:
-        assert r["session_start"] <= r["session_end"] and r["product_hits"] <= r["lines"]
+    table = f"{db}.client_sessions_live"
+    SW.drain_sessions(spark, f"{root}/ck", table)
+    SW.drain_sessions(spark, f"{root}/ck", table)
+    cols = ["ip", "session_start", "session_end", "lines", "product_hits"]
+    got = bag(spark.table(table).select(*cols).collect())
+    want = bag(visits.client_sessions(spark.createDataFrame(rows, schema)).select(*cols).collect())
+    assert got == want
