@@ -161,3 +161,31 @@ def test_live_sessions_with_drain_match_batch_visits(spark):
     got = bag(spark.table(table).select(*cols).collect())
     want = bag(visits.client_sessions(spark.createDataFrame(rows, schema)).select(*cols).collect())
     assert got == want
+
+
+def test_windowed_hits_meet_the_lateness_rule_on_real_lines(spark, data_dir):
+    log = spark.read.parquet(f"{data_dir('sf0.01')}/access_log.parquet")
+    root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
+    for s in arrival_slices(log, 4):
+        s.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    SW.stream_windowed_hits(SW.log_stream(spark, f"{root}/landing", 1), db, f"{root}/ck")
+    table = f"{db}.product_hits_windowed"
+    SW.drain_windows(spark, f"{root}/ck", table)
+    got = {(r["window_start"], r["product"]): r["hits"] for r in spark.table(table).collect()}
+    hits = weblogs.tokenize(log, keep=("line_id", "arrived_at")).select(
+        "line_id", "arrived_at", "product", weblogs.W.event_time("date").alias("t")
+    ).where("t is not null").collect()
+    hits.sort(key=lambda r: (r["arrived_at"], r["line_id"]))
+    surely, everything = Counter(), Counter()
+    running_max = None
+    for r in hits:
+        w = r["t"].replace(minute=r["t"].minute - r["t"].minute % 10, second=0, microsecond=0)
+        everything[(w, r["product"])] += 1
+        if running_max is None or r["t"] >= running_max - dt.timedelta(seconds=3600):
+            surely[(w, r["product"])] += 1
+        running_max = r["t"] if running_max is None else max(running_max, r["t"])
+    for key in surely:
+        assert key in got
+    for key, n in got.items():
+        assert surely[key] <= n <= everything[key]
+    assert len(got) == spark.table(table).count()
