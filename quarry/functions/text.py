@@ -63,11 +63,17 @@ def _decode_query_udf(values: pd.Series) -> pd.Series:
     return values.map(decode_query_value, na_action="ignore")
 
 
+# Marked non-deterministic so that Catalyst never copies a filter on their result below an
+# aggregation or across a join: they are meant to run once per distinct value, where they are placed.
+_city_key_placed = _city_key_udf.asNondeterministic()
+_decode_query_placed = _decode_query_udf.asNondeterministic()
+
+
 def city_key(city: Column | str) -> Column:
     """Spelling-insensitive city key (see ``city_key_text``)."""
-    return _city_key_udf(F.col(city) if isinstance(city, str) else city)
+    return _city_key_placed(F.col(city) if isinstance(city, str) else city)
 
 
 def decode_query(text: Column | str) -> Column:
     """Decoded query-string value (see ``decode_query_value``)."""
-    return _decode_query_udf(F.col(text) if isinstance(text, str) else text)
+    return _decode_query_placed(F.col(text) if isinstance(text, str) else text)
