@@ -74,3 +74,13 @@ def test_reports_aggregate_before_the_shuffle(spark, data_dir):
     log = weblog_jobs.access_log(spark, data_dir("sf0.01"))
     plan = plan_text(weblogs.product_hit_counts(log))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_text_udfs_run_on_distinct_values_only(spark, data_dir):
+    log = weblog_jobs.access_log(spark, data_dir("sf0.01"))
+    plan = plan_text(weblogs.search_term_counts(log))
+    assert plan.count("ArrowEvalPython") == 1
+    python_line = next(line for line in plan.split("\n") if "ArrowEvalPython" in line)
+    assert "regexp_extract" not in python_line
+    plan = plan_text(loan_jobs.jobs_per_city_normalized(spark, data_dir("sf0.01")))
+    assert plan.count("ArrowEvalPython") == 1
