@@ -84,3 +84,8 @@ def test_text_udfs_run_on_distinct_values_only(spark, data_dir):
     assert "regexp_extract" not in python_line
     plan = plan_text(loan_jobs.jobs_per_city_normalized(spark, data_dir("sf0.01")))
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_top_n_per_group_limits_before_the_shuffle(spark, data_dir):
+    plan = plan_text(weblog_jobs.top_products_per_day(spark, data_dir("sf0.01")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan

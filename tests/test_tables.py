@@ -95,3 +95,12 @@ def test_tokenize_table_count(spark, data_dir):
     stored = weblog_jobs.tokenize_access_logs(spark, folder, db)
     assert stored.columns == ["product", "ip", "date", "url"]
     assert stored.count() == weblog_jobs.access_log_record_count(spark, folder).first()["RecordCount"]
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from quarry import cli
+
+    assert {"tokenize_access_logs", "refresh_loan_reports", "top_cities_by_jobs"} <= set(cli.available_jobs())
+    out = tmp_path / "top"
+    assert cli.main(["top_cities_by_jobs", data_dir("sf0.001"), "--output", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == 10
