@@ -45,7 +45,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 400,
-    unroll: int = 20,
+    unroll: int = 10,
 ) -> DataFrame:
     """Stationary scores ``(node, score)`` of the damped random walk on ``edges``.
 
