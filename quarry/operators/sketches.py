@@ -85,7 +85,7 @@ def distinct_estimate(
     value: str,
     rsd: float = 0.01,
     exact_below: int = 2000,
-    broadcast_limit: int = 1_000_000,
+    broadcast_limit: int = 200_000,
 ) -> DataFrame:
     """Rows (``rows``) and distinct non-NULL ``value``s (``distinct``) per ``group``.
 
