@@ -43,7 +43,7 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-11,
     max_iter: int = 400,
     unroll: int = 10,
 ) -> DataFrame:
