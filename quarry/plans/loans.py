@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import loans as L
-from quarry.operators.aggregate import count_if, ratio, sum_by_key, sum_or_zero
+from quarry.operators.aggregate import avg_by_keys, count_if, ratio, sum_by_key, sum_or_zero
 from quarry.operators.ranking import top_k
 from quarry.operators.sketches import approx_quantiles, distinct_estimate
 from quarry.sources.files import require_columns
@@ -34,7 +34,6 @@ LOAN_SCHEMA = [
     ("Lender", "string"),
 ]
 LOAN_COLUMNS = [name for name, _ in LOAN_SCHEMA]
-PASS_THROUGH = ["City", "State", "Zip", "BusinessType", "NonProfit", "DateApproved", "Lender"]
 SMALL_REQUIRED = LOAN_COLUMNS
 LARGE_REQUIRED = ["LoanRange", *[c for c in LOAN_COLUMNS if c != "LoanAmount"]]
 DEFAULT_STATE = "TX"
@@ -123,9 +122,8 @@ def top_of_report(report: DataFrame, key: str, k: int = 10) -> DataFrame:
 def avg_loan_by_lender_city(small_raw: DataFrame) -> DataFrame:
     """Mean exact amount per (Lender, City) over the whole small extract, unrounded."""
     require_columns(small_raw, ["LoanAmount", "City", "Lender"], "small-loan extract")
-    return small_raw.groupBy("Lender", "City").agg(
-        F.avg(L.cast_double("LoanAmount")).alias("Average_Loan_Amount")
-    )
+    rows = small_raw.select("Lender", "City", L.cast_double("LoanAmount").alias("amount"))
+    return avg_by_keys(rows, ["Lender", "City"], "amount", "Average_Loan_Amount")
 
 
 def load_counts(small_raw: DataFrame, large_raw: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:

@@ -21,9 +21,6 @@ from quarry.operators.graph import pagerank
 from quarry.operators.ranking import top_k, top_n_per_group
 from quarry.operators.sketches import distinct_estimate, heavy_hitters
 
-HIT_COLUMNS = ["product", "ip", "date", "url"]
-
-
 def parse_fields(log: DataFrame) -> DataFrame:
     """Every line with ``line_id`` (when present), ``ip``, ``date``, ``url`` and ``product``.
 
