@@ -267,6 +267,11 @@ def top_lenders_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.top_lenders_per_city(small_loans(spark, data_dir))
 
 
+def lender_city_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: small loans, lenders, the top lender's share and the Herfindahl index."""
+    return P.lender_city_concentration(small_loans(spark, data_dir))
+
+
 def lender_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenders active in both extracts with their counts."""
     return P.lender_feed_overlap(small_loans(spark, data_dir), large_loans(spark, data_dir))

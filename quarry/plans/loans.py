@@ -356,6 +356,26 @@ def top_lenders_per_city(small_raw: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("City", F.col("rank").cast("int").alias("rank"), "Lender", "loans")
 
 
+def lender_city_concentration(small_raw: DataFrame) -> DataFrame:
+    """How concentrated small lending is in each exact city (non-NULL City and Lender).
+
+    ``loans`` and ``lenders`` per city, the largest lender's share of the
+    city's loans, and the Herfindahl index (sum of squared lender shares; 1
+    means a single lender).  Two aggregations, no window.
+    """
+    rows = small_raw.where(F.col("City").isNotNull() & F.col("Lender").isNotNull())
+    per = rows.groupBy("City", "Lender").agg(F.count(F.lit(1)).alias("n"))
+    agg = per.groupBy("City").agg(
+        F.sum("n").alias("loans"), F.count(F.lit(1)).alias("lenders"), F.max("n").alias("top"),
+        F.sum(F.col("n") * F.col("n")).alias("sq"),
+    )
+    return agg.select(
+        "City", F.col("loans").cast("bigint").alias("loans"), "lenders",
+        (F.col("top") / F.col("loans")).alias("top_lender_share"),
+        (F.col("sq") / (F.col("loans") * F.col("loans"))).alias("hhi"),
+    )
+
+
 def lender_feed_overlap(small_raw: DataFrame, large_raw: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """Lenders present in both extracts with their row counts in each (and in-state large rows)."""
     small = small_raw.where(F.col("Lender").isNotNull()).groupBy("Lender").agg(F.count(F.lit(1)).alias("small_loans"))
