@@ -124,6 +124,11 @@ def referrer_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblogs.referrer_host_counts(access_log(spark, data_dir))
 
 
+def referrer_product_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product hits per referring host and product."""
+    return weblogs.referrer_product_hits(access_log(spark, data_dir))
+
+
 def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches and distinct clients per search term."""
     return weblogs.search_term_counts(access_log(spark, data_dir))

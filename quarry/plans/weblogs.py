@@ -240,6 +240,16 @@ def referrer_host_counts(log: DataFrame) -> DataFrame:
     return refs.groupBy("host").agg(F.count(F.lit(1)).alias("lines"), count_if(F.col("is_hit")).alias("product_hits"))
 
 
+def referrer_product_hits(log: DataFrame) -> DataFrame:
+    """Product hits per (referring host, product), for lines whose referrer has a host."""
+    value = F.col("value")
+    url = W.log_url(value)
+    rows = log.select(
+        W.referrer_host(W.log_referrer(value)).alias("host"), W.log_product(url).alias("product"),
+    ).where(F.col("host").isNotNull() & (F.col("product") != ""))
+    return rows.groupBy("host", "product").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def search_term_counts(log: DataFrame) -> DataFrame:
     """Searches and distinct clients per normalised search term.
 
