@@ -34,6 +34,21 @@ def test_imputed_amounts_stay_in_their_band(spark, data_dir):
     assert outside.count() == 0
     numbers = out.where(F.col("band_low").isNull() & F.col("LoanAmount").isNotNull())
     assert numbers.where(F.col("imputed_amount") != F.col("LoanAmount")).count() == 0
+    assert out.where((F.col("method") == "midpoint") & (F.col("imputed_amount") != F.col("LoanAmount"))).count() == 0
+
+
+def test_imputed_amounts_follow_jobs_within_a_band(spark, data_dir):
+    from pyspark.sql import Window
+
+    out = loan_jobs.impute_banded_loan_amount(spark, data_dir("sf0.01")).where("method = 'rank'")
+    rows = out.select("LoanRange", "BusinessType", "NAICSCode", "JobsRetained", "imputed_amount").collect()
+    assert rows
+    spread = out.groupBy("LoanRange").agg(F.countDistinct("imputed_amount").alias("n")).collect()
+    assert all(r["n"] > 1 for r in spread if r["LoanRange"] and out.where(F.col("LoanRange") == r["LoanRange"]).count() > 20)
+    same_rate = out.withColumn("key", F.concat_ws("|", "LoanRange", "BusinessType", F.substring("NAICSCode", 1, 2)))
+    w = Window.partitionBy("key").orderBy("JobsRetained")
+    inversions = same_rate.withColumn("prev", F.lag("imputed_amount").over(w)).where(F.col("prev") > F.col("imputed_amount") + 1e-6)
+    assert inversions.count() == 0
 
 
 def test_behavior_clusters_cover_every_client(spark, data_dir):
