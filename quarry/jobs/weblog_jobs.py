@@ -164,6 +164,11 @@ def session_stats_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.session_stats_per_day(access_log(spark, data_dir))
 
 
+def conversion_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per entry referring host and how many reach add-to-cart and checkout."""
+    return visits.conversion_by_referrer(access_log(spark, data_dir))
+
+
 def product_pairs_same_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred product pairs most often seen in one visit."""
     return visits.product_pairs_same_session(access_log(spark, data_dir))

@@ -60,13 +60,22 @@ def sessionize(
     ts: str,
     gap_seconds: int = 1800,
     measures: Mapping[str, Column] | None = None,
+    firsts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per session: key columns, ``session_start``, ``session_end`` and summed measures."""
+    """One row per session: key columns, ``session_start``, ``session_end``, summed measures.
+
+    ``firsts`` maps output names to columns whose value at the session's
+    first event is wanted (ties in time broken by the smallest value).
+    """
     keys = [key] if isinstance(key, str) else list(key)
     measures = dict(measures or {})
-    slots = session_slots(events, keys, ts, gap_seconds, measures)
+    per_slot = dict(measures)
+    for name, col in (firsts or {}).items():
+        per_slot[name] = F.min(F.struct(F.col(ts).alias("t"), col.alias("v")))
+    slots = session_slots(events, keys, ts, gap_seconds, per_slot)
     aggs = [F.max("slot_last").alias("session_end")]
     aggs += [F.sum(name).cast("bigint").alias(name) for name in measures]
+    aggs += [F.min(name).getField("v").alias(name) for name in (firsts or {})]
     return slots.groupBy(*keys, "session_start").agg(*aggs)
 
 
