@@ -35,13 +35,10 @@ def log_url(line: Column | str = "value") -> Column:
     """The seventh token of the line split on single spaces; '' when there are fewer.
 
     Doubled spaces produce empty tokens, so a line with a doubled space after
-    the client shifts every later field by one.  Plain string functions, no
-    regular expression: the text up to the seventh space, then its last token.
+    the client shifts every later field by one.  The split stops after the
+    eighth piece, so a long query string is not cut into tokens.
     """
-    text = _col(line)
-    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-    seventh = F.substring_index(F.substring_index(text, " ", 7), " ", -1)
-    return F.when(spaces >= 6, seventh).otherwise(F.lit(""))
+    return F.coalesce(F.get(F.split(_col(line), " ", 8), 6), F.lit(""))
 
 
 def url_path(url: Column | str) -> Column:
