@@ -90,10 +90,16 @@ def utc_trunc(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(seconds)))
 
 
+def _request_parts(line: Column | str) -> Column:
+    # [text before the first quote, the quoted request, everything after its closing quote];
+    # fewer than three pieces when the line has fewer than two quotes.
+    return F.split(_col(line), '"', 3)
+
+
 def request_text(line: Column | str = "value") -> Column:
     """Text between the first '"' and the next one; NULL for lines with fewer than two."""
-    line = _col(line)
-    return F.when(line.rlike(r'^[^"]*"[^"]*"'), F.regexp_extract(line, r'^[^"]*"([^"]*)"', 1))
+    parts = _request_parts(line)
+    return F.when(F.size(parts) >= 3, F.get(parts, 1))
 
 
 def request_method(line: Column | str = "value") -> Column:
@@ -101,15 +107,19 @@ def request_method(line: Column | str = "value") -> Column:
     return F.substring_index(request_text(line), " ", 1)
 
 
+def _after_request(line: Column | str) -> Column:
+    return F.get(_request_parts(line), 2)
+
+
 def log_status(line: Column | str = "value") -> Column:
     """The three-digit status after the quoted request and a space; NULL otherwise."""
-    token = F.regexp_extract(_col(line), r'^[^"]*"[^"]*" ([^ ]*)', 1)
+    token = F.regexp_extract(_after_request(line), r"^ ([^ ]*)", 1)
     return F.when(token.rlike(r"^[0-9]{3}\z"), token)
 
 
 def log_bytes(line: Column | str = "value") -> Column:
     """Bytes sent: the token after the status when all ASCII digits, else 0."""
-    token = F.regexp_extract(_col(line), r'^[^"]*"[^"]*" [^ ]* ([^ ]*)', 1)
+    token = F.regexp_extract(_after_request(line), r"^ [^ ]* ([^ ]*)", 1)
     return F.coalesce(
         F.when(token.rlike(r"^[0-9]+\z"), token.try_cast("bigint")), F.lit(0).cast("bigint")
     )
@@ -120,7 +130,7 @@ def quoted_field(line: Column | str, index: int) -> Column:
 
     ``index`` 2 is the referrer and 3 the user agent of a combined-format line.
     """
-    parts = F.split(_col(line), '"')
+    parts = F.split(_col(line), '"', 7)
     return F.when(F.size(parts) >= 7, F.get(parts, 2 * index - 1))
 
 
