@@ -198,8 +198,9 @@ def export_hits_by_day(spark: SparkSession, data_dir: str, out_path: str | None
     if out_path is None:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         out_path = f"{warehouse}/hits_by_day-{spark.sparkContext.applicationId}"
-    write_partitioned(weblogs.hits_by_day(access_log(spark, data_dir)), out_path, "event_day")
-    return spark.read.parquet(out_path).select("line_id", "product", "ip", "date", "url", "event_day")
+    hits = weblogs.hits_by_day(access_log(spark, data_dir))
+    write_partitioned(hits, out_path, "event_day")
+    return spark.read.schema(hits.schema).parquet(out_path).select("line_id", "product", "ip", "date", "url", "event_day")
 
 
 def quarantine_malformed_log_lines(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:

@@ -104,3 +104,23 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     out = tmp_path / "top"
     assert cli.main(["top_cities_by_jobs", data_dir("sf0.001"), "--output", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == 10
+
+
+def test_every_job_runs_on_empty_tables(spark, data_dir, tmp_path):
+    from quarry import cli
+
+    empty = tmp_path / "empty"
+    for table in ("access_log", "small_loans", "large_loans"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").limit(0).write.parquet(
+            str(empty / f"{table}.parquet")
+        )
+    counts = {}
+    for name, job in sorted(cli.available_jobs().items()):
+        rows = job(spark, str(empty)).collect()
+        counts[name] = rows
+    assert counts["access_log_record_count"][0]["RecordCount"] == 0
+    assert {r["stage"]: r["RecordCount"] for r in counts["loan_load_counts"]} == {
+        "small_feed": 0, "large_feed_in_state": 0, "loan_data": 0}
+    assert {r["table_name"]: r["RecordCount"] for r in counts["refresh_loan_reports"]} == {
+        "loan_data": 0, "Jobs_Per_City_Report": 0, "Jobs_Per_Company_Type_Report": 0}
+    assert counts["top_cities_by_jobs"] == [] and counts["page_link_rank"] == []
