@@ -104,3 +104,14 @@ def test_text_udfs_run_on_distinct_values_only(spark, data_dir):
 def test_top_n_per_group_limits_before_the_shuffle(spark, data_dir):
     plan = plan_text(weblog_jobs.top_products_per_day(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_visit_windows_see_slot_aggregates_not_lines(spark, data_dir):
+    from quarry.plans import visits
+
+    plan = plan_text(visits.client_sessions(weblog_jobs.access_log(spark, data_dir("sf0.01"))))
+    lines = plan.split("\n")
+    window_at = next(i for i, line in enumerate(lines) if "Window [" in line)
+    below = "\n".join(lines[window_at:])
+    assert "Exchange hashpartitioning(ip" in below
+    assert below.index("HashAggregate") < below.index("FileScan")
