@@ -75,8 +75,9 @@ def test_dedupe_stream_follows_the_arrival_rule(spark, immediate):
     assert kept == [1, 4, 5, 7, 8, 10]
 
 
-def test_dedupe_stream_matches_batch_rule_on_real_lines(spark, data_dir):
-    log = spark.read.parquet(f"{data_dir('sf0.01')}/access_log.parquet")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_dedupe_stream_matches_batch_rule_on_real_lines(spark, data_dir, dataset):
+    log = spark.read.parquet(f"{data_dir(dataset)}/access_log.parquet")
     root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
     for s in arrival_slices(log, 4):
         s.coalesce(1).write.mode("append").parquet(f"{root}/landing")
