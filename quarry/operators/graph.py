@@ -6,9 +6,9 @@ vector is the normalised solution ``s = x / sum(x)`` of the sparse system
 on (Langville and Meyer, "Deeper inside PageRank", 2004).  That system needs
 no global sum per step, so ``unroll`` steps are chained into one plan - each
 a join of the scores with the normalised edges and a ``groupBy`` on the
-target - and then checkpointed to the session's checkpoint folder (cached
-when the session names none): lineage stays short, a lost executor
-recomputes at most one round, and the driver sees one number per round.
+target - and then checkpointed to the session's checkpoint folder, which
+the session must name: lineage stays short, a lost executor recomputes at
+most one round, and the driver sees one number per round.
 """
 
 from __future__ import annotations

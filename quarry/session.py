@@ -19,26 +19,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether the session names a shared checkpoint folder."""
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and return a DataFrame that no longer carries its lineage.
+    """Materialise ``df`` into the session's checkpoint folder and return it without its lineage.
 
-    With a checkpoint folder this is a reliable ``checkpoint()`` into it, which
-    survives the loss of any executor.  Without one the rows are cached
-    (memory, spilling to disk) and lineage is kept, so a lost cache block is
-    recomputed from its inputs.
+    A reliable ``checkpoint()`` survives the loss of any executor and keeps
+    the plans of iterative jobs short.  Raises when the session names no
+    checkpoint folder: caching instead would keep the whole lineage in every
+    later plan.
     """
-    spark = df.sparkSession
-    if has_checkpoint_dir(spark):
-        checkpoint_dir(spark)
-        return df.checkpoint()
-    cached = df.cache()
-    cached.count()
-    return cached
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def local_session(app_name: str = "quarry", cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:

@@ -117,3 +117,15 @@ def test_page_link_rank_matches_direct_solve(spark, data_dir):
     got = {r["path"]: r["score"] for r in weblogs.page_link_rank(log).collect()}
     assert set(got) == set(want)
     assert max(abs(got[k] - v) for k, v in want.items()) < 1e-9
+
+
+def test_pagerank_needs_a_checkpoint_folder(spark, monkeypatch):
+    conf_get = spark.conf.get
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda self: None)
+    def get(key, *default):
+        return (default[0] if default else None) if key == "spark.checkpoint.dir" else conf_get(key, *default)
+
+    monkeypatch.setattr(spark.conf, "get", get)
+    edges = pd.DataFrame([("/", "/a", 1)], columns=["src", "dst", "weight"])
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        pagerank(spark.createDataFrame(edges))
