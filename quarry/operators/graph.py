@@ -1,4 +1,4 @@
-"""PageRank over a weighted edge list, by Jacobi iteration on Spark.
+"""Graph operators on edge lists: PageRank and connected components.
 
 With dangling mass spread like the teleport term (evenly), the PageRank
 vector is the normalised solution ``s = x / sum(x)`` of the sparse system
@@ -86,3 +86,39 @@ def pagerank(
             break
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node"), (F.col("x") / F.lit(total)).alias("score"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node of an undirected edge list; a component is named by its smallest node.
+
+    Alternates the large-star and small-star steps of Kiveris, Lattanzi,
+    Mirrokni, Rastogi and Vassilvitskii ("Connected components in MapReduce
+    and beyond", 2014) until the edges stay the same, which takes a number of
+    rounds about logarithmic in the nodes.  A hub's edges are never gathered:
+    each step takes a minimum per node and joins it back.  Edges with a null
+    end are left out.
+    """
+
+    def directed(e: DataFrame) -> DataFrame:
+        return e.select("u", "v").union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+    def joined_to_least(near: DataFrame) -> DataFrame:
+        least = near.groupBy("u").agg(F.min("v").alias("m"))
+        return near.join(least, "u").select("u", "v", F.least("u", "m").alias("m"))
+
+    def clean(e: DataFrame) -> DataFrame:
+        return e.where("u <> v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+
+    def mark(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+    e = cut_lineage(clean(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")))
+    before, now = None, mark(e)
+    while now != before:
+        large = clean(joined_to_least(directed(e)).where("v > u").select(F.col("m").alias("u"), "v"))
+        small = joined_to_least(large.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        e = cut_lineage(clean(small.select("m", "v").union(small.select("m", "u")).toDF("u", "v")))
+        before, now = now, mark(e)
+    return e.select(F.col("v").alias("node"), F.col("u").alias("component")).union(
+        e.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
+    )
