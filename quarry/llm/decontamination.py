@@ -1,6 +1,7 @@
 """Find benchmark items inside documents: size-partitioned min-hash search, then exact containment.
 
-Texts are compared as sets of five-word shingles of lower-cased words.  An
+Texts are compared as sets of five-word shingles of lower-cased words; a word is
+a run of ASCII letters and digits and of non-ASCII characters.  An
 item counts as contained when a document holds at least ``containment`` of its
 shingles.  Items are partitioned by size into classes whose bounds double.
 Each item's signature is its shingles with the smallest hashes, one more than
@@ -18,7 +19,7 @@ repeat a document id count as one document holding all their shingles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.scratch import broadcast_if_small, stored
@@ -26,12 +27,19 @@ from quarry.llm.scratch import broadcast_if_small, stored
 SHINGLE_WORDS = 5
 
 
-def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
-    """The 64-bit hashes of all runs of ``size`` words, with repeats."""
-    words = F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.transform(
-        F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - (size - 1))),
-        lambda i: F.xxhash64(F.slice(words, i, size)),
+def shingles_of(texts: DataFrame, key: str, text: str, size: int = SHINGLE_WORDS) -> DataFrame:
+    """``(key, hash)`` for every run of ``size`` words, with repeats.
+
+    The word hashes stay in place while the positions are exploded, so shingles are
+    formed in generated code and no row carries more than its hash onwards.
+    """
+    words = F.transform(F.array_remove(F.split(F.lower(text), r"[\x00-/:-@\[-`{-\x7f]+"), ""), lambda w: F.xxhash64(w))
+    return (
+        texts.select(key, words.alias("words"))
+        .select(
+            key, "words", F.explode(F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size))).alias("at")
+        )
+        .select(key, F.xxhash64(*[F.get("words", F.col("at") + i) for i in range(size)]).alias("hash"))
     )
 
 
@@ -54,24 +62,23 @@ def find_benchmark_items(
 ) -> DataFrame:
     """One row per document and item it contains: both ids, ``shared`` and ``item_shingles`` counts, ``containment``."""
     shingles = stored(
-        benchmark.select(
-            F.col(item_column).alias("item_id"), F.explode(shingle_hashes(F.col(item_text_column))).alias("hash")
+        shingles_of(
+            benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text")), "item_id", "text"
         ).distinct()
     )
     signatures = stored(_signatures(shingles, containment))
     highest = signatures.agg(F.max("hash")).first()[0]
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id IS NOT NULL")
-    hashed = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"))).alias("hash"))
     hits = stored(
-        hashed.where(F.col("hash") <= F.lit(highest).cast("long"))
+        shingles_of(texts, "doc_id", "text")
+        .where(F.col("hash") <= F.lit(highest).cast("long"))
         .join(broadcast_if_small(signatures), "hash")
         .select("doc_id", "item_id")
         .distinct()
     )
     suspects = stored(hits.select("doc_id").distinct())
     held = (
-        texts.join(broadcast_if_small(suspects), "doc_id")
-        .select("doc_id", F.explode(shingle_hashes(F.col("text"))).alias("hash"))
+        shingles_of(texts.join(broadcast_if_small(suspects), "doc_id"), "doc_id", "text")
         .join(broadcast_if_small(shingles), "hash")
         .distinct()
     )

@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.expressions import with_value
 from quarry.llm.scratch import stored
 from quarry.session import checkpoint_dir
 
@@ -122,7 +123,7 @@ def drop_repeated_lines(
     split = text_lines(F.col("text"))
     dropped = F.coalesce(F.col("gone"), F.array().cast("array<int>"))
     stay = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), dropped)
-    kept = F.array_join(F.transform(stay, lambda i: F.get(split, i)), "\n")
+    kept = F.array_join(with_value(split, lambda lines: F.transform(stay, lambda i: F.get(lines, i))), "\n")
     new = {
         text_column: F.when(F.size(dropped) > 0, kept).otherwise(F.coalesce(F.col("text"), F.lit(""))),
         "n_lines": F.size(split).cast("long"),
