@@ -68,5 +68,5 @@ def likeness(a: Column, b: Column, size: int = SIZE) -> Column:
 
 
 def as_text(print_: Column) -> Column:
-    """A fingerprint as hexadecimal digits, eight for each hash."""
-    return F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x), 8, "0")), "")
+    """A fingerprint as one string: its hashes as decimal numbers with blanks between."""
+    return F.array_join(print_.cast("array<string>"), " ")
