@@ -35,17 +35,22 @@ def city_key_text(value: str | None) -> str | None:
 
 
 def _decode_escape_run(match: re.Match[str]) -> str:
-    raw = match.group(0)
-    try:
-        return unquote_to_bytes(raw).decode("utf-8")
-    except UnicodeDecodeError:
-        return raw
+    raw, text, at = match.group(0), "", 0
+    data = unquote_to_bytes(raw)
+    while True:
+        try:
+            return text + data[at:].decode("utf-8")
+        except UnicodeDecodeError as error:
+            # An escape is three characters long; only those of the bad bytes stay.
+            bad, after = at + error.start, at + error.end
+            text += data[at:bad].decode("utf-8") + raw[3 * bad : 3 * after]
+            at = after
 
 
 def decode_query_value(value: str | None) -> str | None:
     """Query-string value with '+' as space and UTF-8 percent escapes decoded.
 
-    A run of escapes that is not valid UTF-8, and a '%' not followed by two
+    Escapes of bytes that are not valid UTF-8, and a '%' not followed by two
     hex digits, stay as written.
     """
     if value is None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans import visits, weblogs
 from quarry.sources.files import read_table
@@ -190,9 +191,9 @@ def weekly_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_hits_by_day(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write product hits as Parquet partitioned by UTC event day; return what the folder holds.
+    """Write product hits as Parquet partitioned by UTC event day; return the rows written.
 
-    Rewriting replaces only the days present in the new hits.  Without
+    Rewriting replaces only the days present in the new hits; other days stay.  Without
     ``out_path`` the folder is ``hits_by_day-<application id>`` in the warehouse.
     """
     if out_path is None:
@@ -200,7 +201,11 @@ def export_hits_by_day(spark: SparkSession, data_dir: str, out_path: str | None
         out_path = f"{warehouse}/hits_by_day-{spark.sparkContext.applicationId}"
     hits = weblogs.hits_by_day(access_log(spark, data_dir))
     write_partitioned(hits, out_path, "event_day")
-    return spark.read.schema(hits.schema).parquet(out_path).select("line_id", "product", "ip", "date", "url", "event_day")
+    # The days of this run were replaced as a whole, so what they hold now is what was written.
+    days = F.broadcast(hits.select(F.col("event_day").alias("day")).distinct())
+    stored = spark.read.schema(hits.schema).parquet(out_path)
+    written = stored.join(days, stored["event_day"].eqNullSafe(days["day"]), "left_semi")
+    return written.select("line_id", "product", "ip", "date", "url", "event_day")
 
 
 def quarantine_malformed_log_lines(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:

@@ -79,37 +79,17 @@ def heavy_hitters(df: DataFrame, item: Column | str, share: float = 0.01, slack:
     return est.where(F.col("est") >= F.lit(threshold)).select("item", "est")
 
 
-def distinct_estimate(
-    df: DataFrame,
-    group: str,
-    value: str,
-    rsd: float = 0.01,
-    exact_below: int = 2000,
-    broadcast_limit: int = 200_000,
-) -> DataFrame:
-    """Rows (``rows``) and distinct non-NULL ``value``s (``distinct``) per ``group``.
-
-    Groups with more than ``exact_below`` rows get a HyperLogLog++ estimate
-    (relative error ``rsd``).  In smaller groups a single register collision
-    would be a large relative error, so they are counted exactly: their rows
-    pass a broadcast semi-join on the list of small groups, whose size is
-    checked first; beyond ``broadcast_limit`` groups every group is counted
-    exactly instead.  NULL groups are kept as a group.
+def distinct_estimate(df: DataFrame, group: str, value: str, precision: int = 14) -> DataFrame:
+    """Rows (``rows``) and estimated distinct non-NULL ``value``s (``distinct``) per ``group``, in one pass.
+
+    Each group keeps a HyperLogLog sketch of ``2 ** precision`` registers at
+    most: nearly exact for small groups, within about one percent for large
+    ones.  NULL groups are kept as a group.
     """
-    keyed = df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
-    counts = keyed.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("rows"), approx_distinct("_v", rsd).alias("_hll")
-    ).cache()
-    small = counts.where(F.col("rows") <= exact_below).select("_g")
-    if small.count() <= broadcast_limit:
-        exact_rows = keyed.join(F.broadcast(small), keyed["_g"].eqNullSafe(small["_g"]), "left_semi")
-    else:
-        exact_rows = keyed
-    exact = exact_rows.groupBy("_g").agg(F.countDistinct("_v").alias("_exact"))
-    joined = counts.join(exact, counts["_g"].eqNullSafe(exact["_g"]), "left").select(
-        counts["_g"], "rows", F.coalesce("_exact", "_hll").alias("distinct")
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, precision))
+    return df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(sketch, F.lit(0)).cast("bigint").alias("distinct")
     )
-    return joined.withColumnRenamed("_g", group)
 
 
 def approx_distinct(col: Column | str, rsd: float = 0.01) -> Column:

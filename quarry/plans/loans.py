@@ -312,9 +312,9 @@ def lender_share_by_state(large_raw: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("loans") / state_total)
 
 
-def approx_distinct_lenders_per_state(large_raw: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_distinct_lenders_per_state(large_raw: DataFrame) -> DataFrame:
     """Per normalised state: exact loans and an estimate of distinct lender texts."""
-    est = distinct_estimate(normalized_large(large_raw), "state", "Lender", rsd, exact_below)
+    est = distinct_estimate(normalized_large(large_raw), "state", "Lender")
     return est.select("state", F.col("rows").alias("loans"), F.col("distinct").alias("approx_lenders"))
 
 

@@ -83,9 +83,9 @@ def product_hit_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_clients_per_product(log: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_clients_per_product(log: DataFrame) -> DataFrame:
     """Exact hits and an estimate of distinct clients per product (see ``distinct_estimate``)."""
-    est = distinct_estimate(tokenize(log), "product", "ip", rsd, exact_below)
+    est = distinct_estimate(tokenize(log), "product", "ip")
     return est.select("product", F.col("rows").alias("hits"), F.col("distinct").alias("approx_clients"))
 
 

@@ -93,17 +93,16 @@ def table_count(spark: SparkSession, name: str) -> int:
     return n
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, files_per_value: int = 4) -> None:
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` as Parquet under ``path`` partitioned by ``column``.
 
     Only the partitions present in ``df`` are replaced; other partitions
     already under ``path`` are left alone (dynamic partition overwrite).
-    Rows of one value are spread over ``files_per_value`` writer tasks, so a
-    value holding a large share of the rows does not land in a single task.
+    Rows are gathered by value, and Spark splits a value with many rows over
+    as many writer tasks as its size asks for.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
     (
-        df.repartition(F.col(column), salt)
+        df.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

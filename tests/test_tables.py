@@ -124,3 +124,15 @@ def test_every_job_runs_on_empty_tables(spark, data_dir, tmp_path):
     assert {r["table_name"]: r["RecordCount"] for r in counts["refresh_loan_reports"]} == {
         "loan_data": 0, "Jobs_Per_City_Report": 0, "Jobs_Per_Company_Type_Report": 0}
     assert counts["top_cities_by_jobs"] == [] and counts["page_link_rank"] == []
+
+
+def test_second_export_returns_its_own_rows_and_keeps_other_days(spark, data_dir, tmp_path):
+    out = str(tmp_path / "hits")
+    first = weblog_jobs.export_hits_by_day(spark, data_dir("sf0.001"), out).count()
+    small = tmp_path / "small"
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/access_log.parquet").where("value LIKE '%[05/Mar/2026:12:%'")
+    log.write.parquet(f"{small}/access_log.parquet")
+    again = weblog_jobs.export_hits_by_day(spark, str(small), out)
+    hits = weblog_jobs.tokenize_access_logs(spark, str(small)).count()
+    assert 0 < again.count() == hits < first
+    assert spark.read.parquet(out).select("event_day").distinct().count() > 3

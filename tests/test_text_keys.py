@@ -89,3 +89,8 @@ def test_city_keys_match_python(spark, data_dir, dataset):
     got = {r["city_key"]: (r["jobsretained"], r["loans"], r["spellings"])
            for r in P.jobs_per_city_normalized(loan_jobs._loan_data(spark, data_dir(dataset))).collect()}
     assert got == want
+
+
+def test_only_bad_bytes_stay_escaped():
+    assert decode_query_value("a%20%FFb") == "a %FFb"
+    assert decode_query_value("%C3%A9%C3%20%E2%82") == "é%C3 %E2%82"

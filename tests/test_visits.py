@@ -106,3 +106,12 @@ def test_funnel_and_stats_add_up(spark, sample_lines):
     assert sum(r["lines"] for r in sessions.collect()) == len(lines)
     for r in funnel:
         assert r["with_cart"] <= r["sessions"] and r["with_view"] <= r["sessions"]
+
+
+def test_only_heavy_clients_are_crawlers(spark, data_dir):
+    log = spark.read.parquet(f"{data_dir('sf0.01')}/access_log.parquet")
+    rows = visits.client_behavior_clusters(log).select("ip", "behavior", "lines").collect()
+    crawlers = {r["ip"]: r["lines"] for r in rows if r["behavior"] == "crawler"}
+    assert crawlers and min(crawlers.values()) >= 30
+    assert max(rows, key=lambda r: r["lines"])["ip"] in crawlers
+    assert {r["behavior"] for r in rows} == {"crawler", "shopper", "browser"}
