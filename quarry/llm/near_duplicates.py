@@ -200,7 +200,7 @@ def near_duplicate_groups(
         )
     )
     copies = sketched.groupBy("copy_key").agg(F.min("id").alias("text_id"))
-    owners = stored(sketched.select("id", "copy_key").join(copies, "copy_key").groupBy("id").agg(F.min("text_id").alias("text_id")))
+    owners = sketched.select("id", "copy_key").join(copies, "copy_key").groupBy("id").agg(F.min("text_id").alias("text_id"))
     single = sketched.join(copies.select(F.col("text_id").alias("id"), "copy_key"), ["id", "copy_key"]).select("id", "sketch")
     pairs = stored(candidate_pairs(single.dropDuplicates(["id"])))
 
