@@ -50,8 +50,8 @@ def pagerank(
     """Stationary scores ``(node, score)`` of the damped random walk on ``edges``.
 
     ``s(v) = (1-d)/N + d * (sum_u s(u) w(u,v)/W(u) + sum_{u dangling} s(u)/N)``.
-    Iteration stops when a step changes the scores by less than ``tol`` (L1).
-    Scores sum to 1.
+    Iteration stops when a step changes the scores by less than ``tol`` (L1);
+    raises when ``max_iter`` steps do not reach that.  Scores sum to 1.
     """
     spark = edges.sparkSession
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
@@ -84,6 +84,8 @@ def pagerank(
         delta = x.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta} after {max_iter} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node"), (F.col("x") / F.lit(total)).alias("score"))
 
@@ -93,8 +95,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     Alternates the large-star and small-star steps of Kiveris, Lattanzi,
     Mirrokni, Rastogi and Vassilvitskii ("Connected components in MapReduce
-    and beyond", 2014) until the edges stay the same, which takes a number of
-    rounds about logarithmic in the nodes.  A hub's edges are never gathered:
+    and beyond", 2014) until every component is a star around its smallest node,
+    which takes a number of rounds about logarithmic in the nodes.  A hub's edges are never gathered:
     each step takes a minimum per node and joins it back.  Edges with a null
     end are left out.
     """
@@ -109,16 +111,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     def clean(e: DataFrame) -> DataFrame:
         return e.where("u <> v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
-    def mark(e: DataFrame) -> tuple:
-        return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+    def only_stars(e: DataFrame) -> bool:
+        # In a star every outer node has one edge, and its centre is no outer node of another.
+        ends = e.select(F.lit(1).alias("outer"), F.col("v").alias("node")).union(e.select(F.lit(0), "u").distinct())
+        uses = ends.groupBy("node").agg(F.sum("outer").alias("outer"), F.count(F.lit(1)).alias("uses"))
+        return uses.where("outer > 0 AND uses > 1").isEmpty()
 
     e = cut_lineage(clean(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")))
-    before, now = None, mark(e)
-    while now != before:
+    while not only_stars(e):
         large = clean(joined_to_least(directed(e)).where("v > u").select(F.col("m").alias("u"), "v"))
         small = joined_to_least(large.select(F.col("v").alias("u"), F.col("u").alias("v")))
         e = cut_lineage(clean(small.select("m", "v").union(small.select("m", "u")).toDF("u", "v")))
-        before, now = now, mark(e)
     return e.select(F.col("v").alias("node"), F.col("u").alias("component")).union(
         e.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
     )
