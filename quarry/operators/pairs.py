@@ -1,12 +1,14 @@
-"""Most frequent co-occurring item pairs, exact, without emitting every pair of a large group.
-
-The support ``s(x)`` of an item is the number of groups containing it, and a
-pair count never exceeds the smaller support of its two items.  So pairs are
-counted only among the ``m`` best-supported items; if the n-th best count
-found is above the support of the best item left out, no left-out pair can
-reach the top n and the answer is exact.  Otherwise ``m`` grows and the count
-is repeated.  A group then yields at most ``m*(m-1)/2`` pairs however many
-items it holds.
+"""Most frequent co-occurring item pairs, exact, in two counts at most.
+
+The support of an item is the number of groups containing it, and a pair is
+never found in more groups than either of its items.  So pairs are counted
+among the best-supported items first; the n-th best count found there is a
+lower bound, and only items with at least that support can be part of a better
+pair.  If there are others than those counted, one more count over all items
+above the bound gives the answer.
+
+A group of ``k`` items yields up to ``k * (k - 1) / 2`` pairs.  Large groups are
+split by a hash of the pair's first item, so their pairs are formed by many tasks.
 """
 
 from __future__ import annotations
@@ -16,17 +18,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Candidate lists up to this many items are broadcast to the pair join.
-BROADCAST_CANDIDATES = 100_000
+#: A group is split into parts in which about this many items meet all the others.
+PART_ITEMS = 256
+
+
+def _count_pairs(members: DataFrame, group: list[str]) -> DataFrame:
+    sizes = members.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / PART_ITEMS).cast("int").alias("parts"))
+    sized = members.join(sizes, group)
+    a = sized.select(*group, F.col("item").alias("item_a"), F.pmod(F.xxhash64("item"), F.col("parts")).cast("int").alias("part"))
+    b = sized.select(*group, F.col("item").alias("item_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return (
+        a.join(b, [*group, "part"])
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count(F.lit(1)).alias("groups"))
+    )
 
 
 def top_pairs(
-    memberships: DataFrame,
-    group: Sequence[str],
-    item: str,
-    n: int = 100,
-    start_candidates: int = 256,
-    growth: int = 4,
+    memberships: DataFrame, group: Sequence[str], item: str, n: int = 100, start_candidates: int = 256
 ) -> DataFrame:
     """The ``n`` unordered item pairs found together in the most groups.
 
@@ -36,27 +46,20 @@ def top_pairs(
     """
     g = list(group)
     sets = memberships.select(*g, F.col(item).alias("item")).where(F.col("item").isNotNull()).distinct().cache()
-    support = sets.groupBy("item").agg(F.count(F.lit(1)).alias("s")).cache()
-    n_items = support.count()
-    ordered = support.orderBy(F.desc("s"), F.asc("item"))
-    m = max(2, start_candidates)
-    while True:
-        cand = ordered.limit(m).select("item")
-        left_out = ordered.offset(m).limit(1).collect()
-        bound = left_out[0]["s"] if left_out else 0
-        cand_join = F.broadcast(cand) if m <= BROADCAST_CANDIDATES else cand
-        members = sets.join(cand_join, "item")
-        a = members.select(*g, F.col("item").alias("item_a"))
-        b = members.select(*g, F.col("item").alias("item_b"))
-        counts = (
-            a.join(b, g)
-            .where(F.col("item_a") < F.col("item_b"))
-            .groupBy("item_a", "item_b")
-            .agg(F.count(F.lit(1)).alias("groups"))
-        )
-        best = counts.orderBy(F.desc("groups"), F.asc("item_a"), F.asc("item_b")).limit(n).cache()
-        found = best.collect()
-        if m >= n_items or (len(found) >= n and found[-1]["groups"] > bound):
-            return best
-        best.unpersist()
-        m *= growth
+    support = sets.groupBy("item").agg(F.count(F.lit(1)).alias("s"))
+    ranked = [F.desc("groups"), F.asc("item_a"), F.asc("item_b")]
+
+    def best(items: DataFrame) -> DataFrame:
+        return _count_pairs(sets.join(items, "item"), g).orderBy(*ranked).limit(n)
+
+    # At most start_candidates rows.
+    first = support.orderBy(F.desc("s"), F.asc("item")).limit(start_candidates).select("item")
+    counts = best(F.broadcast(first)).collect()
+    bound = counts[-1]["groups"] if len(counts) == n else 1
+    wanted = support.where(F.col("s") >= bound).select("item")
+    if wanted.count() > start_candidates:
+        counts = best(wanted).collect()
+    sets.unpersist()
+    return sets.sparkSession.createDataFrame(
+        counts, f"item_a {sets.schema['item'].dataType.simpleString()}, item_b {sets.schema['item'].dataType.simpleString()}, groups bigint"
+    ).orderBy(*ranked)

@@ -80,7 +80,7 @@ def test_product_pairs_match_brute_force(spark, sample_lines):
     assert got == want
 
 
-def test_top_pairs_grows_candidates_until_exact(spark):
+def test_top_pairs_counts_again_where_rarer_items_can_win(spark):
     # Made-up memberships: frequent items never co-occur, so the top pairs involve rarer ones.
     rows = [(g, "common_a") for g in range(50)] + [(g, "common_b") for g in range(50, 100)]
     rows += [(g, f"rare_{g % 3}") for g in range(100, 130)] + [(g, f"rare_{(g + 1) % 3}") for g in range(100, 130)]
@@ -93,7 +93,7 @@ def test_top_pairs_grows_candidates_until_exact(spark):
     for items in groups.values():
         counts.update(itertools.combinations(sorted(items), 2))
     want = sorted(((a, b, n) for (a, b), n in counts.items()), key=lambda x: (-x[2], x[0], x[1]))[:3]
-    got = [tuple(r) for r in top_pairs(df, ["g"], "item", n=3, start_candidates=2, growth=2).collect()]
+    got = [tuple(r) for r in top_pairs(df, ["g"], "item", n=3, start_candidates=2).collect()]
     assert got == want
 
 
@@ -115,3 +115,13 @@ def test_only_heavy_clients_are_crawlers(spark, data_dir):
     assert crawlers and min(crawlers.values()) >= 30
     assert max(rows, key=lambda r: r["lines"])["ip"] in crawlers
     assert {r["behavior"] for r in rows} == {"crawler", "shopper", "browser"}
+
+
+def test_top_pairs_with_one_very_large_group(spark):
+    # Made-up memberships: one group holds 1,500 items, and three pairs are also found elsewhere.
+    rows = [(0, f"i{k:04}") for k in range(1500)]
+    rows += [(g, i) for g in (1, 2) for i in ("i0007", "i0900")] + [(3, i) for i in ("i0001", "i0002", "i0003")]
+    got = top_pairs(spark.createDataFrame(rows, "g int, item string"), ["g"], "item", n=5, start_candidates=4)
+    assert [tuple(r) for r in got.collect()] == [
+        ("i0007", "i0900", 3), ("i0001", "i0002", 2), ("i0001", "i0003", 2), ("i0002", "i0003", 2), ("i0000", "i0001", 1)
+    ]
