@@ -76,6 +76,13 @@ def band_midpoint(label: Column | str, bands: Mapping[str, float] = DEFAULT_BAND
     return F.coalesce(F.try_element_at(lookup, band_range(label)), cast_double(label))
 
 
+def loose_band_midpoint(label: Column | str, bands: Mapping[str, float] = DEFAULT_BANDS) -> Column:
+    """``band_midpoint`` of a trimmed label whose letter may be upper-case or missing together with its space."""
+    t = F.trim(_col(label))
+    lookup = _band_lookup({k: float(v) for k, v in bands.items()})
+    return F.coalesce(F.try_element_at(lookup, F.regexp_replace(t, r"^[A-Za-z] ", "")), cast_double(t))
+
+
 def band_letter_index(label: Column | str, bands: Mapping[str, float] = DEFAULT_BANDS) -> Column:
     """Position (0-based) of the label's band in ``bands``; NULL when the label is no band."""
     lookup = _band_lookup({k: i for i, k in enumerate(bands)})
@@ -111,6 +118,13 @@ def zip3(text: Column | str) -> Column:
     return F.when(t.rlike(r"^[0-9]{5}(?:\z|-)"), F.substring(t, 1, 3))
 
 
+def zip5(text: Column | str) -> Column:
+    """Five-digit postal code, without what follows a '-'; one to four digits alone get leading zeros."""
+    t = _col(text)
+    whole = F.when(t.rlike(r"^[0-9]{5}(?:\z|-)"), F.substring(t, 1, 5))
+    return F.coalesce(whole, F.when(t.rlike(r"^[0-9]{1,4}\z"), F.lpad(t, 5, "0")))
+
+
 def naics_sector(text: Column | str) -> Column:
     """Two-digit industry sector of a six-digit NAICS code; NULL for any other text."""
     t = _col(text)

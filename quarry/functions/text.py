@@ -79,6 +79,17 @@ def city_key(city: Column | str) -> Column:
     return _city_key_placed(F.col(city) if isinstance(city, str) else city)
 
 
+def spelling_key(text: Column | str) -> Column:
+    """The same key as ``city_key`` for any text, with plain ASCII text handled without Python.
+
+    For use on raw rows: only texts with other characters reach the Python worker.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    plain = F.octet_length(t) == F.char_length(t)
+    key = F.upper(F.trim(F.regexp_replace(t, r"[\s\x1c-\x1f]+", " ")))
+    return F.when(plain, F.nullif(key, F.lit(""))).otherwise(city_key(F.when(~plain, t)))
+
+
 def decode_query(text: Column | str) -> Column:
     """Decoded query-string value (see ``decode_query_value``)."""
     return _decode_query_placed(F.col(text) if isinstance(text, str) else text)

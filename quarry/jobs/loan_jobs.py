@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import sort_desc
+from quarry.plans import clean_loans as C
 from quarry.plans import loans as P
 from quarry.plans import models
-from quarry.sources.files import read_table, require_columns
+from quarry.sources.files import read_table, require_columns, scan_csv_text
 from quarry.sources.tables import (
     append_table,
     ensure_database,
@@ -68,6 +69,40 @@ def load_large_loans(spark: SparkSession, data_dir: str, database: str = DATABAS
     return rows
 
 
+def load_loans_csv(spark: SparkSession, small_path: str, large_path: str, database: str = DATABASE) -> DataFrame:
+    """Rebuild ``<database>.loan_data`` from both extracts kept as headed CSV files; return the table.
+
+    Fails before anything is written when a file lacks a required column.
+    """
+    small, large = scan_csv_text(spark, small_path), scan_csv_text(spark, large_path)
+    rows = P.loan_data(small, large)
+    name = qualified(database, "loan_data")
+    ensure_database(spark, database)
+    overwrite_table(rows, name)
+    log.info("small extract: %d rows, large extract: %d rows", small.count(), large.count())
+    table_count(spark, name)
+    return spark.table(name)
+
+
+def clean_loans(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+    """Store both extracts, typed and in uniform spelling, as ``<database>.clean_loans``; return the table."""
+    name = qualified(database, "clean_loans")
+    ensure_database(spark, database)
+    overwrite_table(C.clean_loans(small_loans(spark, data_dir), large_loans(spark, data_dir)), name)
+    table_count(spark, name)
+    return spark.table(name)
+
+
+def loans_out_of_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small loans with far more dollars per retained job than is usual in their sector."""
+    return C.loans_out_of_line(small_loans(spark, data_dir))
+
+
+def borrower_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large loans to the same borrower or to businesses connected by name or address."""
+    return C.borrower_groups(large_loans(spark, data_dir))
+
+
 def audit_band_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-state band labels that failed to convert, with row counts."""
     return P.audit_band_conversion(large_loans(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans import visits, weblogs
-from quarry.sources.files import read_table
+from quarry.sources.files import read_table, scan_text
 from quarry.sources.tables import ensure_database, overwrite_table, qualified, table_count, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,38 @@ def tokenize_access_logs(spark: SparkSession, data_dir: str, database: str = DAT
     return spark.table(name)
 
 
+def load_log_text(spark: SparkSession, path: str, database: str = DATABASE) -> DataFrame:
+    """Store the product hits of a log kept as text files as ``<database>.tokenized_access_logs``; return the table."""
+    name = qualified(database, "tokenized_access_logs")
+    ensure_database(spark, database)
+    overwrite_table(weblogs.tokenize(scan_text(spark, path)), name)
+    table_count(spark, name)
+    return spark.table(name)
+
+
+def parsed_access_log(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+    """Store every line, parsed, as ``<database>.parsed_access_log`` partitioned by UTC event day; return the table."""
+    name = qualified(database, "parsed_access_log")
+    ensure_database(spark, database)
+    overwrite_table(weblogs.parsed_lines(access_log(spark, data_dir)), name, "event_day")
+    table_count(spark, name)
+    return spark.table(name)
+
+
+def visits_table(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+    """Store every visit as ``<database>.visits`` partitioned by the UTC day it began; return the table."""
+    name = qualified(database, "visits")
+    ensure_database(spark, database)
+    overwrite_table(visits.visits_table(access_log(spark, data_dir)), name, "day")
+    table_count(spark, name)
+    return spark.table(name)
+
+
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visitors go from each page, and how often they leave there."""
+    return visits.page_flow(access_log(spark, data_dir))
+
+
 def access_log_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of product hits the log job keeps."""
     return weblogs.record_count(access_log(spark, data_dir))

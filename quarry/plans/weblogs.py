@@ -316,6 +316,24 @@ def hits_by_day(log: DataFrame) -> DataFrame:
     return hits.withColumn("event_day", W.utc_day(W.event_time("date")))
 
 
+def parsed_lines(log: DataFrame) -> DataFrame:
+    """Every line with its fields in columns and the UTC day of its event last; absent fields as the reports see them."""
+    value = F.coalesce(F.col("value"), F.lit(""))
+    url, status, ts = W.log_url(value), W.log_status(value), W.event_time(W.log_date(value))
+    return log.select(
+        "line_id",
+        W.log_ip(value).alias("ip"),
+        ts.alias("event_time"),
+        url.alias("url"),
+        W.log_product(url).alias("product"),
+        status.alias("status"),
+        F.when(status.isNotNull(), W.log_bytes(value)).alias("bytes"),
+        W.referrer_host(W.log_referrer(value)).alias("referrer_host"),
+        W.log_agent(value).alias("agent"),
+        W.utc_day(ts).alias("event_day"),
+    )
+
+
 def internal_link_edges(log: DataFrame, site_host: str = "shop.example") -> DataFrame:
     """Weighted edges (``src``, ``dst``, ``weight``) from referrer path to request path on one site."""
     value = F.col("value")

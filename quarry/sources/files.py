@@ -42,8 +42,11 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV with every column as text, names taken from the header."""
-    return spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False)
+    """Read a headed CSV with every column as text, names taken from the header.
+
+    A quote inside a quoted field is doubled; a backslash is an ordinary character.
+    """
+    return spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, escape='"')
 
 
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") -> None:

@@ -56,13 +56,15 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(ddl)
 
 
-def overwrite_table(df: DataFrame, name: str) -> None:
+def overwrite_table(df: DataFrame, name: str, partition_by: str | None = None) -> None:
     """Create or replace the Parquet table ``name`` (schema included) with the rows of ``df``.
 
-    ``df`` must not read ``name`` itself.
+    ``df`` must not read ``name`` itself.  With ``partition_by`` each value of
+    that column gets a folder, written by as many tasks as its size asks for.
     """
     quote_name(name)
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("overwrite").format("parquet")
+    (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(name)
 
 
 def append_table(df: DataFrame, name: str) -> None:
