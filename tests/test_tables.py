@@ -114,15 +114,21 @@ def test_every_job_runs_on_empty_tables(spark, data_dir, tmp_path):
         spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").limit(0).write.parquet(
             str(empty / f"{table}.parquet")
         )
+    # Jobs that load files get an empty log and extracts that hold a header only.
+    files = {"load_log_text": [tmp_path / "log.txt"], "load_loans_csv": [tmp_path / "small.csv", tmp_path / "large.csv"]}
+    files["load_log_text"][0].write_text("")
+    for path, table in zip(files["load_loans_csv"], ("small_loans", "large_loans"), strict=True):
+        path.write_text(",".join(spark.read.parquet(str(empty / f"{table}.parquet")).columns) + "\n")
     counts = {}
     for name, job in sorted(cli.available_jobs().items()):
-        rows = job(spark, str(empty)).collect()
+        rows = job(spark, *map(str, files.get(name, [empty]))).collect()
         counts[name] = rows
     assert counts["access_log_record_count"][0]["RecordCount"] == 0
     assert {r["stage"]: r["RecordCount"] for r in counts["loan_load_counts"]} == {
         "small_feed": 0, "large_feed_in_state": 0, "loan_data": 0}
     assert {r["table_name"]: r["RecordCount"] for r in counts["refresh_loan_reports"]} == {
         "loan_data": 0, "Jobs_Per_City_Report": 0, "Jobs_Per_Company_Type_Report": 0}
+    assert counts["load_log_text"] == [] and counts["load_loans_csv"] == []
     assert counts["top_cities_by_jobs"] == [] and counts["page_link_rank"] == []
 
 
