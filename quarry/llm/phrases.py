@@ -14,7 +14,8 @@ fingerprint is empty; two empty fingerprints have likeness 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from pyspark.sql.types import ArrayType, LongType
 from quarry.llm.words import hash_strings
 
 SIZE = 64
+HASHED_AT_ONCE = 1 << 15
 
 
 def parse_phrases(text: str) -> set[str]:
@@ -42,22 +44,38 @@ def parse_phrases(text: str) -> set[str]:
     return seen
 
 
-def smallest_hashes(text: str, size: int = SIZE) -> np.ndarray:
-    """The ``size`` smallest 32-bit phrase hashes in order, fewer for short texts."""
-    phrases = parse_phrases(text)
-    if not phrases:
-        return np.zeros(0, dtype=np.int64)
-    hashes = (hash_strings(pa.array(list(phrases), pa.large_string())) >> np.uint64(32)).astype(np.int64)
-    if len(hashes) > 4 * size:
-        hashes = np.partition(hashes, 2 * size)[: 2 * size]
-    return np.unique(hashes)[:size]
+def smallest_hashes(texts: Iterable[str | None], size: int = SIZE) -> Iterator[np.ndarray]:
+    """For each text the ``size`` smallest 32-bit phrase hashes in order, fewer for short texts.
+
+    The phrases of many texts are hashed at a time, as most texts have few.
+    """
+    phrases: list[str] = []
+    ends = [0]
+
+    def smallest() -> Iterator[np.ndarray]:
+        hashes = np.zeros(0, dtype=np.int64)
+        if phrases:
+            hashes = (hash_strings(pa.array(phrases, pa.large_string())) >> np.uint64(32)).astype(np.int64)
+        for begin, end in pairwise(ends):
+            own = hashes[begin:end]
+            if len(own) > 4 * size:
+                own = np.partition(own, 2 * size)[: 2 * size]
+            yield np.unique(own)[:size]
+
+    for text in texts:
+        phrases.extend(parse_phrases(text or ""))
+        ends.append(len(phrases))
+        if len(phrases) >= HASHED_AT_ONCE:
+            yield from smallest()
+            phrases, ends = [], [0]
+    yield from smallest()
 
 
 @F.pandas_udf(ArrayType(LongType()))
 def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The fingerprint of a text column."""
     for texts in batches:
-        yield pd.Series([smallest_hashes(t or "") for t in texts], dtype=object)
+        yield pd.Series(list(smallest_hashes(texts)), dtype=object)
 
 
 def likeness(a: Column, b: Column, size: int = SIZE) -> Column:
