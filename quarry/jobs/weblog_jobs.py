@@ -8,10 +8,12 @@ DataFrame of its result.
 from __future__ import annotations
 
 import logging
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.jobs import nightly
 from quarry.plans import visits, weblogs
 from quarry.sources.files import read_table, scan_text
 from quarry.sources.tables import ensure_database, overwrite_table, qualified, table_count, write_partitioned
@@ -62,6 +64,15 @@ def visits_table(spark: SparkSession, data_dir: str, database: str = DATABASE) -
     return spark.table(name)
 
 
+def nightly_log_refresh(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Run every night of the log, oldest first; return the daily figures that each night restated.
+
+    The state belongs to one log, so by default each ``data_dir`` has a database of its own.
+    """
+    database = database or f"{DATABASE}_nightly_{zlib.crc32(data_dir.encode()):08x}"
+    return nightly.refresh_all_nights(access_log(spark, data_dir), database)
+
+
 def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where visitors go from each page, and how often they leave there."""
     return visits.page_flow(access_log(spark, data_dir))
