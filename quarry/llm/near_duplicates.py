@@ -8,14 +8,20 @@ and Kingsford, "Locality-sensitive hashing for the edit distance", 2019).  Two
 documents share such a pair the likelier, the fewer edits lead from one to the
 other; shuffled text does not match.
 
-Documents that share a pair are candidates.  Inside each set of documents with
-one pair, every member is compared with the set's first document, and in
-larger sets also with the first of those that share the following pair too, so
-the number of comparisons grows with the number of documents even if one set
-holds a third of them.  Candidates count as near duplicates when an alignment
-of their words, banded to the largest distance allowed, gives a similarity
-``1 - edits / length of the longer text`` of ``similarity`` or more.  Groups
-are the connected components of these links.
+Documents that share a pair are candidates.  They count as near duplicates when
+an alignment of their words, banded to the largest distance allowed, gives a
+similarity ``1 - edits / length of the longer text`` of ``similarity`` or more.
+Groups are the connected components of these links.
+
+Inside each set of documents with one pair, every member is first compared with
+the set's first document, and in larger sets also with the first of those that
+share the following pair too.  That joins most copies with few comparisons.
+Sets that still hold several groups, as when unrelated documents quote one
+passage, are then searched in full: an edit changes at most two neighbouring
+word pairs, so near texts must share some of their rarest ones (the prefix
+filter of Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity
+joins in data cleaning", 2006).  All members of different groups that do are
+compared, so no near pair that shares a sketch value is left out.
 
 Equal texts are one text from the start.  A null text counts as an empty one.
 Rows without an id get a null group and take no part.  Rows that repeat an id
@@ -40,6 +46,10 @@ SHINGLE_WORDS = 5
 SKETCHES = 40
 #: Sets of documents with one sketch value above this size also get links inside their finer subsets.
 LARGE_SET = 8
+#: Rare word pairs that two texts must share to be compared, where their lengths allow to ask for so many.
+SHARED_RARE = 3
+#: Texts whose word pairs are counted to tell rare from common ones, and the number of common ones kept.
+COUNTED_TEXTS, COMMON_PAIRS = 5_000, 200_000
 
 _PLACE_BITS = np.uint64(28)
 _PLACE = np.uint64((1 << 28) - 1)
@@ -161,8 +171,135 @@ def _aligned(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
+def _span(similarity: float) -> int:
+    # Word pairs are rarer than words, but below this similarity near texts need not share any.
+    return 2 if similarity >= 0.7 else 1
+
+
+def _word_pairs(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = hash_shingles(hash_words(batch.column("text")), span)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.hashes.view(np.int64))], ["pair"])
+
+
+def _rare_pairs(
+    batches: Iterator[pa.RecordBatch], similarity: float, common: np.ndarray, counts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The rarest word pairs of each text, as many as near texts need to have ``needed`` of them in common.
+
+    Of two texts of which the longer has n words, at most (1 - similarity) * n are
+    edited, each in two word pairs.  Single words take their place if ``similarity`` is low.  ``common`` (sorted) and ``counts`` only put the pairs in an
+    order that is the same for all texts; any such order finds the same near texts.
+    """
+    span = _span(similarity)
+    for batch in batches:
+        words = hash_words(batch.column("text"))
+        pairs = hash_shingles(words, span)
+        length, number = np.diff(words.offsets), np.diff(pairs.offsets)
+        changed = np.floor(span * (1 - similarity) * length + 1e-9).astype(np.int64)
+        needed = np.clip(number - changed, 1, SHARED_RARE)
+        owner = np.repeat(np.arange(len(number)), number)
+        seen = np.zeros(len(owner), dtype=np.int64)
+        if len(common):
+            at = np.minimum(np.searchsorted(common, pairs.hashes), len(common) - 1)
+            seen = np.where(common[at] == pairs.hashes, counts[at], 0)
+        values = _occurrences(pairs.hashes, owner)
+        order = np.lexsort((values, seen, owner))
+        rank = np.arange(len(owner)) - pairs.offsets[:-1][owner]
+        kept = order[rank < (changed + needed)[owner]]
+        rows = pa.array(owner[kept])
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id").take(rows),
+                batch.column("part").take(rows),
+                pa.array(values[kept].view(np.int64)),
+                pa.array(length[owner[kept]].astype(np.int32)),
+                pa.array(needed[owner[kept]].astype(np.int32)),
+            ],
+            ["id", "part", "pair", "words", "needed"],
+        )
+
+
+def _undecided(sketched: DataFrame, parts: DataFrame) -> DataFrame:
+    """``(id, part)`` of the documents in a set with one sketch value that holds several parts."""
+    values = (
+        sketched.join(parts, "id", "left")
+        .select("id", F.coalesce("part", "id").alias("part"), F.posexplode("sketch").alias("k", "value"))
+        .select("id", "part", F.xxhash64("k", "value").alias("key"))
+    )
+    mixed_sets = (
+        values.groupBy("key")
+        .agg(F.count(F.lit(1)).alias("members"), F.min("part").alias("least"), F.max("part").alias("most"))
+        .where("members > 2 AND least < most")  # the members of a set of two have been compared
+    )
+    return values.join(mixed_sets.select("key"), "key", "left_semi").select("id", "part").distinct()
+
+
+def remaining_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ids, a < b, in different parts that can be near; ``texts`` has ``id, part, text``.
+
+    No pair of ``similarity`` or more is missing.  Pairs inside the largest part
+    with a word pair are never formed.
+    """
+    share = max(1, texts.count() // COUNTED_TEXTS)
+    counted = (
+        texts.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0)
+        .select("text")
+        .mapInArrow(lambda batches: _word_pairs(batches, _span(similarity)), "pair long")
+        .groupBy("pair")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .orderBy(F.desc("n"), "pair")
+        .limit(COMMON_PAIRS)
+        .toArrow()
+    )
+    common = counted["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(common)
+    common, counts = common[order], counted["n"].to_numpy()[order]
+    rare = stored(
+        texts.select("id", "part", "text").mapInArrow(
+            lambda batches: _rare_pairs(batches, similarity, common, counts),
+            "id long, part long, pair long, words int, needed int",
+        )
+    )
+    several = rare.groupBy("pair").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    rare = stored(rare.join(several.select("pair"), "pair", "left_semi"))
+    largest = (
+        rare.groupBy("pair", "part").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("pair").agg(F.max(F.struct("n", "part")).getField("part").alias("largest"))
+    )
+    others = rare.join(largest, "pair").select(
+        "pair", "largest", *[F.col(c).alias(f"other_{c}") for c in ("id", "part", "words", "needed")]
+    ).where("other_part <> largest")
+    alike = F.least("words", "other_words") >= F.greatest("words", "other_words") * similarity - 1e-6
+    return (
+        rare.join(others, "pair")
+        # Two documents outside the largest part meet twice; one meeting is enough.
+        .where((F.col("part") != F.col("other_part")) & ((F.col("part") == F.col("largest")) | (F.col("id") < F.col("other_id"))))
+        .where(alike)
+        .groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("needed", "other_needed")).alias("needed"))
+        .where("shared >= needed")
+        .select("a", "b")
+    )
+
+
+def _near(pairs: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` whose texts in ``known`` align."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    compared = stored(known.join(broadcast_if_small(wanted), "id").dropDuplicates(["id"]))
+    both = pairs.join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
+        compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
+    )
+    return stored(
+        both.select("a", "b", "text_a", "text_b").mapInArrow(
+            lambda batches: _aligned(batches, similarity), "a long, b long"
+        )
+    )
+
+
 def candidate_pairs(sketched: DataFrame, large_set: int = LARGE_SET) -> DataFrame:
-    """Pairs ``(a, b)`` of ids, a < b, to compare: at most two for each document and sketch value."""
+    """Pairs ``(a, b)`` of ids, a < b, to compare first: at most two for each document and sketch value."""
     values = sketched.select("id", "sketch", F.posexplode("sketch").alias("k", "value")).select(
         "id",
         F.xxhash64("k", "value").alias("key"),
@@ -202,19 +339,21 @@ def near_duplicate_groups(
     copies = sketched.groupBy("copy_key").agg(F.min("id").alias("text_id"))
     owners = sketched.select("id", "copy_key").join(copies, "copy_key").groupBy("id").agg(F.min("text_id").alias("text_id"))
     single = sketched.join(copies.select(F.col("text_id").alias("id"), "copy_key"), ["id", "copy_key"]).select("id", "sketch")
-    pairs = stored(candidate_pairs(single.dropDuplicates(["id"])))
+    single = stored(single.dropDuplicates(["id"]))
+    first_links = _near(stored(candidate_pairs(single)), known, similarity)
+    parts = stored(connected_components(first_links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("part")))
 
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    compared = stored(known.join(broadcast_if_small(wanted), "id").dropDuplicates(["id"]))
-    both = pairs.join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
-    )
-    links = stored(
-        both.select("a", "b", "text_a", "text_b").mapInArrow(
-            lambda batches: _aligned(batches, similarity), "a long, b long"
-        )
+    undecided = stored(_undecided(single, parts))
+    texts_left = stored(known.join(broadcast_if_small(undecided), "id").dropDuplicates(["id"]))
+    more_links = _near(stored(remaining_pairs(texts_left, similarity)), known, similarity)
+    part_of = undecided.select("id", "part")
+    bridges = more_links.join(part_of.toDF("a", "part_a"), "a").join(part_of.toDF("b", "part_b"), "b")
+    joined = connected_components(bridges, "part_a", "part_b").select(F.col("node").alias("part"), "component")
+    groups = (
+        parts.union(part_of).distinct().join(joined, "part", "left")
+        .select(F.col("id").alias("text_id"), F.coalesce("component", "part").alias("near_id"))
     )
-    groups = connected_components(links, "a", "b").select(F.col("node").alias("text_id"), F.col("component").alias("near_id"))
+    links = first_links.union(more_links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("links"))
     grouped = (
         owners.join(groups, "text_id", "left")

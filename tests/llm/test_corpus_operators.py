@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import jobs
 from quarry.llm.decontamination import drop_contaminated, find_benchmark_items
 from quarry.llm.mixing import mix_sources
-from quarry.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from quarry.llm.near_duplicates import SHINGLE_WORDS, drop_near_duplicates, near_duplicate_groups, order_sketches
 from quarry.llm.quality import quality_scores, train_quality
 from quarry.llm.samples import labelled_sample
 from quarry.llm.sharding import assign_shards, shard_plan
 from quarry.llm.token_files import document_lengths
 from quarry.llm.toxicity import toxicity_scores, train_toxicity
 from quarry.llm.url_rules import judge_urls
+from quarry.llm.words import hash_shingles, hash_words
 
 SCHEMA = "doc_id long, text string, source string, a long, links string"
 
@@ -54,6 +56,25 @@ def test_near_duplicates(docs):
     assert sorted(r["doc_id"] or 0 for r in drop_near_duplicates(docs).collect()) == [0, 1, 4, 5, 7, 9]
 
 
+def test_near_duplicates_among_documents_with_one_passage(spark):
+    # Invented texts: all hold the same 60 words, and documents i and i + 1000 differ in 16 of 100.
+    passage, draw, rows = words(10, 60), np.random.default_rng(11), []
+    for i in range(80):
+        text = words(100 + i, 40)
+        text[20:20] = passage
+        edited = text.copy()
+        for at in draw.choice(100, 16, replace=False):
+            edited[at] = f"x{i}n{at}"
+        rows += [(i, " ".join(text)), (i + 1000, " ".join(edited))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {r["doc_id"]: r["group_id"] for r in found}
+    sketches = order_sketches(hash_shingles(hash_words(pa.array([text for _, text in rows])), SHINGLE_WORDS))
+    sharing = [i for i in range(80) if (sketches[2 * i] == sketches[2 * i + 1]).any()]
+    assert len(sharing) > 60
+    assert [i for i in sharing if groups[i] != groups[i + 1000]] == []
+    assert all(group % 1000 == i % 1000 for i, group in groups.items())
+
+
 def test_benchmark_items_inside_long_documents(spark, docs):
     base = words(1, 300)
     items = [
