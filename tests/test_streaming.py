@@ -164,6 +164,39 @@ def test_live_sessions_with_drain_match_batch_visits(spark):
     assert got == want
 
 
+def test_lines_behind_the_watermark_are_stored_and_their_visits_restated(spark):
+    from quarry.plans import visits
+
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    # Made-up lines: (client, seconds of the event, seconds of the arrival); each chunk arrives as one file.
+    chunks = [
+        [("10.0.0.1", 0, 0), ("10.0.0.1", 2400, 2400), ("10.0.0.2", 50, 50)],
+        [("10.0.0.3", 600_000, 600_000)],
+        [("10.0.0.3", 600_100, 600_100)],
+        [("10.0.0.1", 1200, 604_000), ("10.0.0.4", 90, 604_000), ("10.0.0.3", 604_000, 604_000)],
+    ]
+    root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
+    number = 0
+    for chunk in chunks:
+        rows = []
+        for ip, event, arrival in chunk:
+            text = (t0 + dt.timedelta(seconds=event)).strftime("%d/%b/%Y:%H:%M:%S +0000")
+            line = f'{ip} - - [{text}] "GET /home HTTP/1.1" 200 5 "-" "fixture/1.0"'
+            rows.append((number, "web-01/x.log", t0 + dt.timedelta(seconds=arrival), line))
+            number += 1
+        spark.createDataFrame(rows, SW.ACCESS_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        SW.stream_sessions(SW.log_stream(spark, f"{root}/landing"), db, f"{root}/ck")
+    SW.drain_sessions(spark, f"{root}/ck", f"{db}.client_sessions_live")
+    landed = spark.read.parquet(f"{root}/landing")
+    live_lines = spark.table(f"{db}.client_sessions_live").agg(F.sum("lines")).first()[0]
+    assert live_lines == number - 2
+    for _ in range(2):
+        SW.restate_late_visits(landed, db)
+    assert {r["line_id"] for r in spark.table(f"{db}.access_log_late").collect()} == {5, 6}
+    cols = ["ip", "session_start", "session_end", "lines", "product_hits"]
+    assert bag(SW.client_visits(spark, db).select(*cols).collect()) == bag(visits.client_sessions(landed).select(*cols).collect())
+
+
 def test_windowed_hits_meet_the_lateness_rule_on_real_lines(spark, data_dir):
     log = spark.read.parquet(f"{data_dir('sf0.01')}/access_log.parquet")
     root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
