@@ -6,22 +6,26 @@ often as it stands in the text.  From each order the two smallest shingles
 are kept in the order in which the text has them (Marçais, DeBlasio, Pandey
 and Kingsford, "Locality-sensitive hashing for the edit distance", 2019).  Two
 documents share such a pair the likelier, the fewer edits lead from one to the
-other; shuffled text does not match.
+other; shuffled text does not match.  A single edit can change every five-word
+shingle of a short text, so texts of up to 80 words are sketched by two-word
+shingles; those of 64 to 80 words have both kinds and meet either side.
 
-Documents that share a pair are candidates.  They count as near duplicates when
-an alignment of their words, banded to the largest distance allowed, gives a
-similarity ``1 - edits / length of the longer text`` of ``similarity`` or more.
-Groups are the connected components of these links.
+Documents of similar length that share a pair form a set, and each is compared
+with the set's first document.  They count as near duplicates when an alignment
+of their words, banded to the largest distance allowed, gives a similarity
+``1 - edits / length of the longer text`` of ``similarity`` or more.  Groups are
+the connected components of these links.
 
-Inside each set of documents with one pair, every member is first compared with
-the set's first document, and in larger sets also with the first of those that
-share the following pair too.  That joins most copies with few comparisons.
 Sets that still hold several groups, as when unrelated documents quote one
-passage, are then searched in full: an edit changes at most two neighbouring
-word pairs, so near texts must share some of their rarest ones (the prefix
-filter of Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity
-joins in data cleaning", 2006).  All members of different groups that do are
-compared, so no near pair that shares a sketch value is left out.
+passage, are sketched once more from the shingles that fewest groups share:
+quoted passages drop out, and what is left tells which documents belong
+together.  Again each member is compared with its set's first document only, so
+the work grows with the members of a set and not with their pairs.
+
+Min-hashing finds a pair with a probability that rises with its similarity.  Of
+pairs at the limit of 0.8 with edits scattered over the whole text at least
+nine in ten are found, of pairs above 0.85 nearly all.  Time for one alignment
+grows with the square of the length: about a second for 60,000 words.
 
 Equal texts are one text from the start.  A null text counts as an empty one.
 Rows without an id get a null group and take no part.  Rows that repeat an id
@@ -31,6 +35,7 @@ empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -39,17 +44,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.scratch import broadcast_if_small, stored
-from quarry.llm.words import Words, hash_shingles, hash_words, mixed
+from quarry.llm.words import Words, hash_shingles, hash_words, in_pieces, mixed
 from quarry.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
-SKETCHES = 40
-#: Sets of documents with one sketch value above this size also get links inside their finer subsets.
-LARGE_SET = 8
-#: Rare word pairs that two texts must share to be compared, where their lengths allow to ask for so many.
-SHARED_RARE = 3
-#: Texts whose word pairs are counted to tell rare from common ones, and the number of common ones kept.
-COUNTED_TEXTS, COMMON_PAIRS = 5_000, 200_000
+SKETCHES = 96
+#: Texts of up to so many words are sketched by shingles of ``SHORT_SHINGLE_WORDS``, those of ``LONG_FROM`` or more by the usual ones.
+SHORT_UPTO, LONG_FROM, SHORT_SHINGLE_WORDS = 80, 64, 2
+#: Shingles of a text that are compared with other groups', how many of the rarest are sketched, and by how many orders.
+COMPARED, RAREST, RARE_SKETCHES = 128, 24, 16
 
 _PLACE_BITS = np.uint64(28)
 _PLACE = np.uint64((1 << 28) - 1)
@@ -144,19 +147,35 @@ def edit_distance_within(a: Sequence, b: Sequence, limit: int) -> int | None:
     return score if score <= limit else None
 
 
+def _kinds(words: Words) -> Iterator[Words]:
+    """The usual shingles of the texts that are long enough, then the short shingles of the short ones."""
+    length = np.diff(words.offsets)
+    for size, chosen in ((SHINGLE_WORDS, length >= LONG_FROM), (SHORT_SHINGLE_WORDS, length <= SHORT_UPTO)):
+        shingles = hash_shingles(words, size)
+        number = np.where(chosen, np.diff(shingles.offsets), 0)
+        kept = np.repeat(chosen, np.diff(shingles.offsets))
+        yield Words(shingles.hashes[kept], np.concatenate([[0], np.cumsum(number)]))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], sketches: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shingles = hash_shingles(hash_words(batch.column("text")), SHINGLE_WORDS)
-        filled = np.flatnonzero(np.diff(shingles.offsets))
-        values = order_sketches(shingles, sketches)
-        ends = np.zeros(batch.num_rows + 1, dtype=np.int32)
-        ends[filled + 1] = sketches
-        lists = pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32), pa.array(values.reshape(-1).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("copy_key"), lists], ["id", "copy_key", "sketch"])
+    for batch in in_pieces(batches, "text"):
+        words = hash_words(batch.column("text"))
+        rows, values = [], []
+        for shingles in _kinds(words):
+            rows.append(np.flatnonzero(np.diff(shingles.offsets)))
+            values.append(order_sketches(shingles, sketches))
+        row, value = np.concatenate(rows), np.concatenate(values)
+        order = np.argsort(row, kind="stable")
+        ends = np.cumsum(np.append(0, np.bincount(row, minlength=batch.num_rows)) * sketches).astype(np.int32)
+        lists = pa.ListArray.from_arrays(ends, pa.array(value[order].reshape(-1).view(np.int64)))
+        length = pa.array(np.diff(words.offsets).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("copy_key"), length, lists], ["id", "copy_key", "words", "sketch"]
+        )
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_pieces(in_pieces(batches, "text_a"), "text_b"):
         sides = []
         for name in ("text_a", "text_b"):
             words = hash_words(batch.column(name))
@@ -171,117 +190,52 @@ def _aligned(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def _span(similarity: float) -> int:
-    # Word pairs are rarer than words, but below this similarity near texts need not share any.
-    return 2 if similarity >= 0.7 else 1
-
-
-def _word_pairs(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = hash_shingles(hash_words(batch.column("text")), span)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.hashes.view(np.int64))], ["pair"])
-
+def _compared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles with the smallest hashes of each text, up to ``COMPARED`` of either kind, and their places."""
+    for batch in in_pieces(batches, "text"):
+        for kind, shingles in enumerate(_kinds(hash_words(batch.column("text")))):
+            number = np.diff(shingles.offsets)
+            owner = np.repeat(np.arange(len(number)), number)
+            values = _occurrences(shingles.hashes, owner)
+            order = np.lexsort((values, owner))
+            kept = order[np.arange(len(owner)) - shingles.offsets[:-1][owner] < COMPARED]
+            rows = pa.array(owner[kept])
+            columns = [batch.column(name).take(rows) for name in ("id", "part", "words")]
+            place = (kept - shingles.offsets[:-1][owner[kept]]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(np.full(len(kept), kind, dtype=np.int32)), pa.array(place), pa.array(values[kept].view(np.int64))],
+                ["id", "part", "words", "kind", "place", "shingle"],
+            )
 
-def _rare_pairs(
-    batches: Iterator[pa.RecordBatch], similarity: float, common: np.ndarray, counts: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """The rarest word pairs of each text, as many as near texts need to have ``needed`` of them in common.
 
-    Of two texts of which the longer has n words, at most (1 - similarity) * n are
-    edited, each in two word pairs.  Single words take their place if ``similarity`` is low.  ``common`` (sorted) and ``counts`` only put the pairs in an
-    order that is the same for all texts; any such order finds the same near texts.
-    """
-    span = _span(similarity)
+def _rare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = hash_words(batch.column("text"))
-        pairs = hash_shingles(words, span)
-        length, number = np.diff(words.offsets), np.diff(pairs.offsets)
-        changed = np.floor(span * (1 - similarity) * length + 1e-9).astype(np.int64)
-        needed = np.clip(number - changed, 1, SHARED_RARE)
-        owner = np.repeat(np.arange(len(number)), number)
-        seen = np.zeros(len(owner), dtype=np.int64)
-        if len(common):
-            at = np.minimum(np.searchsorted(common, pairs.hashes), len(common) - 1)
-            seen = np.where(common[at] == pairs.hashes, counts[at], 0)
-        values = _occurrences(pairs.hashes, owner)
-        order = np.lexsort((values, seen, owner))
-        rank = np.arange(len(owner)) - pairs.offsets[:-1][owner]
-        kept = order[rank < (changed + needed)[owner]]
-        rows = pa.array(owner[kept])
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("id").take(rows),
-                batch.column("part").take(rows),
-                pa.array(values[kept].view(np.int64)),
-                pa.array(length[owner[kept]].astype(np.int32)),
-                pa.array(needed[owner[kept]].astype(np.int32)),
-            ],
-            ["id", "part", "pair", "words", "needed"],
-        )
-
-
-def _undecided(sketched: DataFrame, parts: DataFrame) -> DataFrame:
-    """``(id, part)`` of the documents in a set with one sketch value that holds several parts."""
-    values = (
-        sketched.join(parts, "id", "left")
-        .select("id", F.coalesce("part", "id").alias("part"), F.posexplode("sketch").alias("k", "value"))
-        .select("id", "part", F.xxhash64("k", "value").alias("key"))
-    )
-    mixed_sets = (
-        values.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("members"), F.min("part").alias("least"), F.max("part").alias("most"))
-        .where("members > 2 AND least < most")  # the members of a set of two have been compared
-    )
-    return values.join(mixed_sets.select("key"), "key", "left_semi").select("id", "part").distinct()
+        lists = batch.column("shingles")
+        hashes = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+        values = order_sketches(Words(hashes, ends), RARE_SKETCHES)
+        bounds = np.arange(0, values.size + 1, RARE_SKETCHES, dtype=np.int32)
+        sketch = pa.ListArray.from_arrays(bounds, pa.array(values.reshape(-1).view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("words"), sketch], ["id", "words", "sketch"])
 
 
-def remaining_pairs(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of ids, a < b, in different parts that can be near; ``texts`` has ``id, part, text``.
+def rare_sketches(texts: DataFrame) -> DataFrame:
+    """``(id, words, sketch)`` of ``texts`` (``id, part, words, text``), from the shingles that fewest other parts have.
 
-    No pair of ``similarity`` or more is missing.  Pairs inside the largest part
-    with a word pair are never formed.
+    Shingles that no other part has can't join anything and are left out.
     """
-    share = max(1, texts.count() // COUNTED_TEXTS)
-    counted = (
-        texts.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0)
-        .select("text")
-        .mapInArrow(lambda batches: _word_pairs(batches, _span(similarity)), "pair long")
-        .groupBy("pair")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .orderBy(F.desc("n"), "pair")
-        .limit(COMMON_PAIRS)
-        .toArrow()
-    )
-    common = counted["pair"].to_numpy().view(np.uint64)
-    order = np.argsort(common)
-    common, counts = common[order], counted["n"].to_numpy()[order]
-    rare = stored(
-        texts.select("id", "part", "text").mapInArrow(
-            lambda batches: _rare_pairs(batches, similarity, common, counts),
-            "id long, part long, pair long, words int, needed int",
+    shingles = stored(
+        texts.select("id", "part", "words", "text").mapInArrow(
+            _compared_shingles, "id long, part long, words int, kind int, place int, shingle long"
         )
     )
-    several = rare.groupBy("pair").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    rare = stored(rare.join(several.select("pair"), "pair", "left_semi"))
-    largest = (
-        rare.groupBy("pair", "part").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("pair").agg(F.max(F.struct("n", "part")).getField("part").alias("largest"))
-    )
-    others = rare.join(largest, "pair").select(
-        "pair", "largest", *[F.col(c).alias(f"other_{c}") for c in ("id", "part", "words", "needed")]
-    ).where("other_part <> largest")
-    alike = F.least("words", "other_words") >= F.greatest("words", "other_words") * similarity - 1e-6
-    return (
-        rare.join(others, "pair")
-        # Two documents outside the largest part meet twice; one meeting is enough.
-        .where((F.col("part") != F.col("other_part")) & ((F.col("part") == F.col("largest")) | (F.col("id") < F.col("other_id"))))
-        .where(alike)
-        .groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("needed", "other_needed")).alias("needed"))
-        .where("shared >= needed")
-        .select("a", "b")
+    parts = shingles.groupBy("shingle", "part").agg(F.lit(1).alias("one")).groupBy("shingle").agg(F.count("one").alias("parts"))
+    ranked = shingles.join(parts.where("parts > 1"), "shingle").groupBy("id", "words", "kind").agg(
+        F.sort_array(F.collect_list(F.struct("parts", "shingle", "place"))).alias("all")  # at most COMPARED
     )
+    in_text = F.array_sort(F.transform(F.slice("all", 1, RAREST), lambda x: F.struct(x["place"], x["shingle"])))
+    rarest = ranked.select("id", "words", F.transform(in_text, lambda x: x["shingle"]).alias("shingles"))
+    return rarest.mapInArrow(_rare_sketches, "id long, words int, sketch array<long>")
 
 
 def _near(pairs: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
@@ -298,21 +252,37 @@ def _near(pairs: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def candidate_pairs(sketched: DataFrame, large_set: int = LARGE_SET) -> DataFrame:
-    """Pairs ``(a, b)`` of ids, a < b, to compare first: at most two for each document and sketch value."""
-    values = sketched.select("id", "sketch", F.posexplode("sketch").alias("k", "value")).select(
-        "id",
-        F.xxhash64("k", "value").alias("key"),
-        F.element_at("sketch", (F.col("k") + 1) % F.size("sketch") + 1).alias("following"),
+def similar_sets(sketched: DataFrame, similarity: float) -> DataFrame:
+    """``(key, id, words)``: the members of each set of at least two documents with one sketch value and similar length.
+
+    Near texts differ in length by a factor of ``similarity`` at most, so they
+    lie in one span of lengths or in neighbouring ones.  Each document joins its own span and the next.
+    """
+    values = sketched.select("id", "words", F.explode("sketch").alias("value"))
+    several = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    span = F.floor(F.log(F.greatest("words", F.lit(1))) / -math.log(min(similarity, 0.99)))
+    return values.join(several, "value", "left_semi").select(
+        F.explode(F.array(F.xxhash64("value", span), F.xxhash64("value", span + 1))).alias("key"), "id", "words"
     )
-    first = values.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = values.join(first, "key")
-    finer = stored(shared.where(F.col("members") > large_set).select(F.xxhash64("key", "following").alias("key"), "id"))
-    first_finer = finer.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    pairs = shared.select("a", F.col("id").alias("b")).union(
-        finer.join(first_finer, "key").select("a", F.col("id").alias("b"))
+
+
+def candidate_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ids, a < b: each member of a set with the set's first document."""
+    first = sets.groupBy("key").agg(F.min(F.struct("id", "words")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    near_length = F.least("words", "first.words") >= F.greatest("words", "first.words") * similarity - 1e-6
+    pairs = sets.join(first, "key").where((F.col("first.id") < F.col("id")) & near_length)
+    return pairs.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def _undecided(sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """``(id, part, words)`` of the documents in sets of more than two that hold several parts."""
+    members = sets.join(parts, "id", "left").select("key", "id", "words", F.coalesce("part", "id").alias("part"))
+    several = (
+        members.groupBy("key")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("least"), F.max("part").alias("most"))
+        .where("n > 2 AND least < most")
     )
-    return pairs.where("a < b").distinct()
+    return members.join(several, "key", "left_semi").select("id", "part", "words").distinct()
 
 
 def near_duplicate_groups(
@@ -333,20 +303,23 @@ def near_duplicate_groups(
     known = texts.where("id IS NOT NULL")
     sketched = stored(
         known.select("id", F.md5("text").alias("copy_key"), "text").mapInArrow(
-            lambda batches: _sketch(batches, sketches), "id long, copy_key string, sketch array<long>"
+            lambda batches: _sketch(batches, sketches), "id long, copy_key string, words int, sketch array<long>"
         )
     )
     copies = sketched.groupBy("copy_key").agg(F.min("id").alias("text_id"))
     owners = sketched.select("id", "copy_key").join(copies, "copy_key").groupBy("id").agg(F.min("text_id").alias("text_id"))
-    single = sketched.join(copies.select(F.col("text_id").alias("id"), "copy_key"), ["id", "copy_key"]).select("id", "sketch")
-    single = stored(single.dropDuplicates(["id"]))
-    first_links = _near(stored(candidate_pairs(single)), known, similarity)
+    single = sketched.join(copies.select(F.col("text_id").alias("id"), "copy_key"), ["id", "copy_key"])
+    single = single.select("id", "words", "sketch").dropDuplicates(["id"])
+    sets = stored(similar_sets(stored(single), similarity))
+    first_links = _near(stored(candidate_pairs(sets, similarity)), known, similarity)
     parts = stored(connected_components(first_links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("part")))
 
-    undecided = stored(_undecided(single, parts))
-    texts_left = stored(known.join(broadcast_if_small(undecided), "id").dropDuplicates(["id"]))
-    more_links = _near(stored(remaining_pairs(texts_left, similarity)), known, similarity)
+    undecided = stored(_undecided(sets, parts))
+    texts_left = known.join(broadcast_if_small(undecided), "id").dropDuplicates(["id"])
     part_of = undecided.select("id", "part")
+    again = candidate_pairs(stored(similar_sets(stored(rare_sketches(texts_left)), similarity)), similarity)
+    apart = again.join(part_of.toDF("a", "part_a"), "a").join(part_of.toDF("b", "part_b"), "b").where("part_a <> part_b")
+    more_links = _near(stored(apart.select("a", "b").join(first_links, ["a", "b"], "left_anti")), known, similarity)
     bridges = more_links.join(part_of.toDF("a", "part_a"), "a").join(part_of.toDF("b", "part_b"), "b")
     joined = connected_components(bridges, "part_a", "part_b").select(F.col("node").alias("part"), "component")
     groups = (
@@ -366,13 +339,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near duplicates.
 
-    Rows without an id stay.
+    Every row is judged by its own text, also where rows lack an id or share one.
     """
-    groups = near_duplicate_groups(docs, id_column, text_column, **options)
-    kept = stored(groups.where(F.col(id_column) == F.col("group_id")).select(F.col(id_column).alias("kept_id")).distinct())
-    known = docs.where(F.col(id_column).isNotNull())
-    return (
-        known.join(kept, known[id_column] == kept["kept_id"], "left_semi")
-        .dropDuplicates([id_column])
-        .unionByName(docs.where(F.col(id_column).isNull()))
-    )
+    key = F.xxhash64(id_column, F.col(id_column).isNull(), F.md5(F.coalesce(text_column, F.lit(""))))
+    keyed = docs.select(F.col(id_column).alias("own_id"), key.alias("row_key"), F.col(text_column).alias("text"))
+    groups = near_duplicate_groups(keyed, "row_key", "text", **options).select("row_key", "group_id").distinct()
+    first = F.min_by("row_key", F.struct(F.col("own_id").isNull(), "own_id", "row_key")).alias("kept_key")
+    kept = stored(keyed.select("own_id", "row_key").join(groups, "row_key").groupBy("group_id").agg(first).select("kept_key"))
+    marked = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
+    return marked.join(kept, marked["row_key"] == kept["kept_key"], "left_semi").dropDuplicates(["row_key"]).select("row.*")

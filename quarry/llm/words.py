@@ -8,6 +8,7 @@ lower case.  Hashes depend on the text alone, so they agree between tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch], column: str | int, max_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, dealt so that a piece has ``max_bytes`` of text in ``column`` or a single row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        at = 0
+        while at < batch.num_rows:
+            upto = max(at + 1, int(np.searchsorted(ends, ends[at] + max_bytes, side="right")) - 1)
+            yield batch.slice(at, upto - at)
+            at = upto
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and where each text starts and ends; a null is an empty text."""
     if isinstance(texts, pa.ChunkedArray):
@@ -109,7 +122,7 @@ def hash_shingles(words: Words, size: int = 5) -> Words:
     counts = np.diff(offsets)
     odd = np.uint64(0xC2B2AE3D27D4EB4F)
     rolled = np.zeros(len(h), dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(h))):
         rolled[: len(h) - k] = rolled[: len(h) - k] * odd + h[k:]
     number = np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
     ends = np.concatenate([[0], np.cumsum(number)])

@@ -75,6 +75,33 @@ def test_near_duplicates_among_documents_with_one_passage(spark):
     assert all(group % 1000 == i % 1000 for i, group in groups.items())
 
 
+@pytest.mark.parametrize("common", [0.0, 0.5])
+def test_near_duplicates_at_the_limit_are_found(spark, common):
+    # Invented texts: documents i and i + 1000 differ in a fifth of their words, half of which all texts may share.
+    draw, passage, rows, sizes = np.random.default_rng(5), words(12, 1000), [], (6, 8, 12, 30, 60, 100, 300, 1000)
+    for i in range(25 * len(sizes)):
+        n = sizes[i % len(sizes)]
+        text = passage[: int(common * n)] + words(1000 + i, n - int(common * n))
+        edited = text.copy()
+        for at in draw.choice(n, n // 5, replace=False):
+            edited[at] = f"x{i}n{at}"
+        rows += [(i, " ".join(text)), (i + 1000, " ".join(edited))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {r["doc_id"]: r["group_id"] for r in found}
+    for k, n in enumerate(sizes):
+        same = [groups[i] == groups[i + 1000] for i in range(k, 25 * len(sizes), len(sizes))]
+        assert np.mean(same) >= 0.84, n  # 0.9 and more is expected; 25 pairs leave room for chance
+    assert np.mean([groups[i] == groups[i + 1000] for i in range(25 * len(sizes))]) >= 0.94
+    assert all(group % 1000 == i % 1000 for i, group in groups.items())
+
+
+def test_each_row_is_judged_by_its_own_text(spark):
+    # Invented rows: two texts share an id, three rows have none.
+    rows = [(1, "one two three"), (1, "four five six"), (None, "one two three"), (None, "seven eight"), (None, "seven eight")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "four five six"), (1, "one two three"), (None, "seven eight")]
+
+
 def test_benchmark_items_inside_long_documents(spark, docs):
     base = words(1, 300)
     items = [
