@@ -143,3 +143,19 @@ def mix_sources(
         .where((F.col("mix_pass") < F.col("passes")) | (F.col("position") < F.col("spend")))
         .select("row.*", "mix_pass", F.least(F.col("position") / F.col("spend"), F.lit(1.0)).alias("mix_order"))
     )
+
+
+def spread_copies(mixed: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """A stored mixture with ``mix_pass``, numbering the copies of a document from 0, and ``mix_order``, 0 to 1.
+
+    Sorted by ``mix_order`` the copies of a document lie apart, and every stretch
+    holds the sources as often as the whole does.  Columns of these names are replaced.
+    """
+    named = [c for c in mixed.columns if c not in ("mix_pass", "mix_order")]
+    copies = W.partitionBy("key")
+    place = F.shiftrightunsigned(F.xxhash64("key", F.lit("order")), 11).cast("double") / float(1 << 53)
+    return (
+        mixed.select(F.struct(*named).alias("row"), F.xxhash64(id_column, text_column).alias("key"))
+        .withColumn("mix_pass", F.row_number().over(copies.orderBy("key")) - 1)
+        .select("row.*", "mix_pass", ((F.col("mix_pass") + place) / F.count(F.lit(1)).over(copies)).alias("mix_order"))
+    )

@@ -274,15 +274,13 @@ def candidate_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
 
 
-def _undecided(sets: DataFrame, parts: DataFrame) -> DataFrame:
-    """``(id, part, words)`` of the documents in sets of more than two that hold several parts."""
-    members = sets.join(parts, "id", "left").select("key", "id", "words", F.coalesce("part", "id").alias("part"))
-    several = (
-        members.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("least"), F.max("part").alias("most"))
-        .where("n > 2 AND least < most")
-    )
-    return members.join(several, "key", "left_semi").select("id", "part", "words").distinct()
+def _undecided(sets: DataFrame, texts: DataFrame, parts: DataFrame) -> DataFrame:
+    """``(id, part, words)`` of ``texts`` in parts that share a set of more than two documents with another part."""
+    part = F.coalesce("part", "id").alias("part")
+    by_part = sets.join(parts, "id", "left").groupBy("key", part).agg(F.count(F.lit(1)).alias("n"))
+    several = by_part.groupBy("key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts")).where("n > 2 AND parts > 1")
+    open_parts = by_part.join(several, "key", "left_semi").select("part").distinct()
+    return texts.join(parts, "id", "left").select("id", part, "words").join(open_parts, "part", "left_semi").select("id", "part", "words")
 
 
 def near_duplicate_groups(
@@ -310,11 +308,12 @@ def near_duplicate_groups(
     owners = sketched.select("id", "copy_key").join(copies, "copy_key").groupBy("id").agg(F.min("text_id").alias("text_id"))
     single = sketched.join(copies.select(F.col("text_id").alias("id"), "copy_key"), ["id", "copy_key"])
     single = single.select("id", "words", "sketch").dropDuplicates(["id"])
-    sets = stored(similar_sets(stored(single), similarity))
+    single = stored(single)
+    sets = stored(similar_sets(single, similarity))
     first_links = _near(stored(candidate_pairs(sets, similarity)), known, similarity)
     parts = stored(connected_components(first_links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("part")))
 
-    undecided = stored(_undecided(sets, parts))
+    undecided = stored(_undecided(sets, single, parts))
     texts_left = known.join(broadcast_if_small(undecided), "id").dropDuplicates(["id"])
     part_of = undecided.select("id", "part")
     again = candidate_pairs(stored(similar_sets(stored(rare_sketches(texts_left)), similarity)), similarity)
