@@ -1,7 +1,9 @@
 """The training-data pipeline: from crawled documents to shards, one written table per stage.
 
 ``run(spark, data_dir)`` applies the stages of ``STAGES`` in order.  Each stage
-takes the documents that the one before it kept.
+takes the documents that the one before it kept.  Null texts count as empty,
+rows without an id or with a repeated one are judged by their own texts, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -11,11 +13,11 @@ from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import drop_contaminated
 from quarry.llm.jobs import toxicity_model
-from quarry.llm.mixing import mix_sources
+from quarry.llm.mixing import mix_sources, spread_copies
 from quarry.llm.near_duplicates import drop_near_duplicates
 from quarry.llm.scratch import stored
 from quarry.llm.sharding import assign_shards
-from quarry.llm.toxicity import toxicity_scores
+from quarry.llm.toxicity import toxicity_score
 from quarry.sources import read_table
 
 SHARDS = 16
@@ -24,8 +26,7 @@ SHARDS = 16
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.5; documents without an id are judged like all others."""
     model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return toxicity_scores(rows, model, id_column="row").where("score < 0.5").select("row.*")
+    return docs.where(toxicity_score(spark, model, F.col("text")) < 0.5)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with the shard that each belongs to."""
-    return assign_shards(docs, [1.0] * SHARDS)
+    """The documents with the shard that each belongs to; ``mix_order`` sorts a shard into the mixture, copies apart."""
+    return assign_shards(spread_copies(docs), [1.0] * SHARDS)
 
 
 STAGES = [
