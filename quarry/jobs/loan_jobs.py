@@ -16,7 +16,7 @@ from quarry.operators.ranking import sort_desc
 from quarry.plans import clean_loans as C
 from quarry.plans import loans as P
 from quarry.plans import models
-from quarry.sources.files import read_table, require_columns, scan_csv_text
+from quarry.sources.files import read_table, require_columns, scan_csv_declared, scan_csv_inferred
 from quarry.sources.tables import (
     append_table,
     ensure_database,
@@ -72,9 +72,13 @@ def load_large_loans(spark: SparkSession, data_dir: str, database: str = DATABAS
 def load_loans_csv(spark: SparkSession, small_path: str, large_path: str, database: str = DATABASE) -> DataFrame:
     """Rebuild ``<database>.loan_data`` from both extracts kept as headed CSV files; return the table.
 
-    Fails before anything is written when a file lacks a required column.
+    Either path names a file or a folder of files.  Fails before anything is written,
+    naming each required column that a file lacks.
     """
-    small, large = scan_csv_text(spark, small_path), scan_csv_text(spark, large_path)
+    small, large = (
+        scan_csv_declared(spark, path, [(name, "string") for name in names])
+        for path, names in ((small_path, P.SMALL_REQUIRED), (large_path, P.LARGE_REQUIRED))
+    )
     rows = P.loan_data(small, large)
     name = qualified(database, "loan_data")
     ensure_database(spark, database)
@@ -84,6 +88,11 @@ def load_loans_csv(spark: SparkSession, small_path: str, large_path: str, databa
     return spark.table(name)
 
 
+def explore_loans_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A loan extract kept as headed CSV, with column types inferred from its values, for a first look at a new delivery."""
+    return scan_csv_inferred(spark, path)
+
+
 def clean_loans(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Store both extracts, typed and in uniform spelling, as ``<database>.clean_loans``; return the table."""
     name = qualified(database, "clean_loans")

@@ -6,7 +6,10 @@ selections applied later are pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +44,44 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False)
 
 
-def scan_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV with every column as text, names taken from the header.
+def scan_csv_text(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
+    """Read a headed CSV file, or a folder of them, with every column as text, names taken from the headers.
 
-    A quote inside a quoted field is doubled; a backslash is an ordinary character.
+    Each file's own header counts, so the files of a folder may order their
+    columns differently; a column that some files lack is NULL in their rows.
+    Raises ``MissingColumnsError`` naming every ``required`` column that a file
+    lacks.  Only the first line of each file is read for this.  Files without
+    any text hold no rows.  A quote inside a quoted field is doubled; a
+    backslash is an ordinary character.
     """
-    return spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, escape='"')
+
+    def read(files: str | list[str]) -> DataFrame:
+        return spark.read.csv(files, header=True, inferSchema=False, enforceSchema=False, escape='"')
+
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: tuple(read(file).columns), files))
+    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    lacking = []
+    for file, header in sorted(zip(files, headers, strict=True)):
+        if header:
+            groups[header].append(file)
+            lacking += [f"{file} lacks required column(s): {', '.join(m)}"] if (m := _missing(header, required)) else []
+    if lacking:
+        raise MissingColumnsError("; ".join(lacking))
+    if not groups:
+        return spark.createDataFrame([], ", ".join(f"`{name}` string" for name in required))
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), map(read, groups.values()))
+
+
+def _missing(have: Iterable[str], names: Iterable[str]) -> list[str]:
+    known = {c.lower() for c in have}
+    return [n for n in names if n.lower() not in known]
 
 
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") -> None:
     """Fail with an error naming every column of ``names`` that ``df`` lacks (case-insensitive)."""
-    have = {c.lower() for c in df.columns}
-    missing = [n for n in names if n.lower() not in have]
-    if missing:
+    if missing := _missing(df.columns, names):
         raise MissingColumnsError(f"{what} lacks required column(s): {', '.join(missing)}")
 
 
@@ -61,8 +89,8 @@ def scan_csv_declared(spark: SparkSession, path: str, schema: str | list[tuple[s
     """Read a headed CSV and bind the declared columns by name, converting each to its type.
 
     ``schema`` is a DDL string (``"a DOUBLE, b STRING"``) or (name, type) pairs.
-    Columns are found by header name, so reordered or extra columns load the
-    same rows; a missing column raises ``MissingColumnsError``.  Values that
+    Columns are found by each file's header, so reordered or extra columns load the
+    same rows; a column that a file lacks raises ``MissingColumnsError``.  Values that
     do not convert become NULL (``try_cast``), in ANSI mode or not.
     """
     if isinstance(schema, str):
@@ -72,9 +100,7 @@ def scan_csv_declared(spark: SparkSession, path: str, schema: str | list[tuple[s
         fields = [(f.name, f.dataType.simpleString()) for f in struct.fields]
     else:
         fields = list(schema)
-    raw = scan_csv_text(spark, path)
-    require_columns(raw, [n for n, _ in fields], path)
-    return raw.select(
+    return scan_csv_text(spark, path, [n for n, _ in fields]).select(
         *[
             (F.col(n) if t == "string" else F.trim(F.col(n)).try_cast(t)).alias(n)
             for n, t in fields

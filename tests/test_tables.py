@@ -116,6 +116,7 @@ def test_every_job_runs_on_empty_tables(spark, data_dir, tmp_path):
         )
     # Jobs that load files get an empty log and extracts that hold a header only.
     files = {"load_log_text": [tmp_path / "log.txt"], "load_loans_csv": [tmp_path / "small.csv", tmp_path / "large.csv"]}
+    files["explore_loans_csv"] = [tmp_path / "small.csv"]
     files["load_log_text"][0].write_text("")
     for path, table in zip(files["load_loans_csv"], ("small_loans", "large_loans"), strict=True):
         path.write_text(",".join(spark.read.parquet(str(empty / f"{table}.parquet")).columns) + "\n")
@@ -142,3 +143,35 @@ def test_second_export_returns_its_own_rows_and_keeps_other_days(spark, data_dir
     hits = weblog_jobs.tokenize_access_logs(spark, str(small)).count()
     assert 0 < again.count() == hits < first
     assert spark.read.parquet(out).select("event_day").distinct().count() > 3
+
+
+def test_csv_folder_with_other_column_orders_loads_by_name(spark, tmp_path):
+    small, large = tmp_path / "small", tmp_path / "large"
+    small.mkdir(), large.mkdir()
+    header = ["LoanAmount", "City", "State", "Zip", "BusinessType", "NonProfit", "JobsRetained", "DateApproved", "Lender"]
+    row = ["100.5", "Austin", "TX", "01234", "LLC", "Y", "7", "05/01/2025", "A Bank"]
+    (small / "a.csv").write_text(",".join(header) + "\n" + ",".join(row) + "\n")
+    (small / "b.csv").write_text(",".join(reversed([*header, "Extra"])) + "\n" + ",".join(reversed([*row, "x"])) + "\n")
+    (small / "c.csv").write_text("")
+    (large / "a.csv").write_text(",".join(["LoanRange", *header[1:]]) + "\n" + ",".join(["b $2-5 million", *row[1:]]) + "\n")
+    loaded = loan_jobs.load_loans_csv(spark, str(small), str(large), "by_name")
+    want = (100.5, *row[1:6], 7, *row[7:])
+    assert sorted(map(tuple, loaded.collect())) == [want, want, (3_500_000.0, *want[1:])]
+
+    (small / "d.csv").write_text(",".join(header[:-2]) + "\n" + ",".join(row[:-2]) + "\n")
+    with pytest.raises(MissingColumnsError, match="d.csv lacks required column.*DateApproved, Lender"):
+        loan_jobs.load_loans_csv(spark, str(small), str(large), "by_name")
+    assert spark.table("by_name.loan_data").count() == 3
+
+
+def test_csv_types_are_inferred(spark, tmp_path):
+    (tmp_path / "new.csv").write_text("Zip,City\n01234,Austin\n")
+    assert loan_jobs.explore_loans_csv(spark, str(tmp_path / "new.csv")).dtypes == [("Zip", "int"), ("City", "string")]
+
+
+def test_preview_shows_rows_of_loan_data(spark, data_dir):
+    folder, db = data_dir("sf0.001"), fresh_db("preview")
+    loan_jobs.refresh_loan_reports(spark, folder, db)
+    rows = loan_jobs.preview_loan_data(spark, folder, 15)
+    assert rows.count() == 15
+    assert rows.exceptAll(spark.table(f"{db}.loan_data")).count() == 0
