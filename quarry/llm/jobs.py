@@ -8,15 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.collocations import collocations
 from quarry.llm.decontamination import find_benchmark_items
 from quarry.llm.line_dedup import drop_repeated_lines
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import near_duplicate_groups
+from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.quality import quality_scores, train_quality
 from quarry.llm.samples import labelled_sample
+from quarry.llm.scratch import stored
 from quarry.llm.sharding import shard_plan
 from quarry.llm.toxicity import ToxicityModel, toxicity_scores, train_toxicity
 from quarry.llm.url_rules import DEFAULT_PATTERNS, judge_urls
+from quarry.llm.vectors import usable_vectors
+from quarry.llm.whitening import fit_whitening, identity_error, whitened
 from quarry.sources import read_table
 
 #: Sites that are blocked or allowed whatever their URLs look like.
@@ -85,3 +90,43 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is blocked or allowed, and by which rule."""
     return judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES + DEFAULT_PATTERNS)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together most in each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding, one row each.
+
+    Entries are first brought to whole numbers (64 steps to a unit), and each
+    distinct vector counts once in the statistics.  ``deviation`` is the vector's exact squared distance
+    from the mean times ``n`` squared, null where it exceeds 64 bits.
+    """
+    whole = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 64), F.lit(1_000_000)))
+    rows = usable_vectors(read_table(spark, data_dir, "embeddings"), "embedding").select("vec_id", whole.alias("x"))
+    rows = rows.where(~F.exists("x", lambda x: x.isNull()))  # entries beyond whole numbers of 64 bits
+    distinct = stored(rows.select("x").distinct())
+    model = fit_whitening(distinct, "x", 16)
+    n = model.count
+    sums = [n * int(origin) + int(extra) for origin, extra in zip(model.origin, model.sums, strict=True)]
+    apart = F.zip_with("x", F.array(*map(F.lit, sums)).cast("array<long>"), lambda x, s: F.lit(n) * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, y: F.try_add(total, F.try_multiply(y, y)))
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return rows.select(
+        "vec_id", deviation.alias("deviation"), F.posexplode(whitened(model, F.col("x"))).alias("place", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(identity_error(distinct, "x", model)).alias("identity_error"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
