@@ -38,7 +38,7 @@ from quarry.llm.words import hash_strings, in_pieces, text_bytes
 
 #: Bits of the map of frequent phrases: 8 MB, however many phrases there are.
 MAP_BITS = 1 << 26
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _TAB, _BLANK = pa.scalar("\t", pa.large_string()), pa.scalar(" ", pa.large_string())
 _LOWER = np.arange(256, dtype=np.uint8)
