@@ -43,7 +43,8 @@ SAMPLED, SAMPLE_ENTRIES = 32, 1 << 24
 LINKS, ENTRIES = 12, 16
 #: A vector joins up to ``COPIES`` lists whose centres are at most ``BOUNDARY`` times as far as the nearest.
 COPIES, BOUNDARY = 3, 1.1
-BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024
+#: Entries of the vectors in a block, queries that meet it in one task, and how many of them at a time.
+BLOCK_ENTRIES, BLOCK_QUERIES, QUERIES_AT_ONCE = 1 << 21, 1024, 128
 MEASURED_QUERIES = 256
 
 
@@ -158,30 +159,38 @@ def fit_lists(rows: DataFrame, number: int) -> Lists:
 def _best(postings: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The ``k`` best candidates of each query among the vectors of its lists in one block."""
     names = ["query", "query_id", "row", "id", "score"]
-    if not postings.num_rows or not queries.num_rows:
-        return pa.table({n: pa.array([], pa.float64() if n == "score" else pa.int64()) for n in names})
+    out = [pa.table({n: pa.array([], pa.float64() if n == "score" else pa.int64()) for n in names})]
+    if not postings.num_rows:
+        return out[0]
     row, first, column = np.unique(postings["row"].to_numpy(), return_index=True, return_inverse=True)
     vectors, ids = matrix(postings["vector"].combine_chunks())[first], postings["id"].to_numpy()[first]
-    own, own_ids, asked = queries["row"].to_numpy(), queries["id"].to_numpy(), matrix(queries["vector"].combine_chunks())
-    read = queries["lists"].combine_chunks()
-    reader = np.repeat(np.arange(len(own)), read.value_lengths().to_numpy())
-    wanted, lists = read.flatten().to_numpy(), postings["list"].to_numpy()
-    scores = np.full((len(own), len(row)), -np.inf)
-    for one in np.unique(wanted):
-        who, what = reader[wanted == one], column[lists == one]
-        scores[np.ix_(who, what)] = asked[who] @ vectors[what].T
-    scores[own[:, None] == row] = -np.inf
-    # Products of equal vectors may differ in their last digits here, so all that come close are computed once more.
-    least = np.partition(scores, -k, axis=1)[:, -k] if len(row) > k else np.full(len(own), -np.inf)
-    slack = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    query, found = np.nonzero((scores >= (least - slack)[:, None]) & (scores > -np.inf))
-    parts = [slice(i, i + (1 << 15)) for i in range(0, len(query), 1 << 15)]
-    exact = np.concatenate([np.zeros(0), *[(asked[query[p]] * vectors[found[p]]).sum(1) for p in parts]])
-    order = np.lexsort((row[found], ids[found], -exact, query))
-    query, found, exact = query[order], found[order], exact[order]
-    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
-    query, found = query[kept], found[kept]
-    return pa.table([own[query], own_ids[query], row[found], ids[found], exact[kept]], names=names)
+    longest = np.linalg.norm(vectors, axis=1).max()
+    order = np.argsort(postings["list"].to_numpy(), kind="stable")
+    held, begin = np.unique(postings["list"].to_numpy()[order], return_index=True)
+    members = dict(zip(held.tolist(), np.split(column[order], begin[1:]), strict=True))
+    for at in range(0, queries.num_rows, QUERIES_AT_ONCE):
+        some = queries.slice(at, QUERIES_AT_ONCE)
+        own, own_ids, asked = some["row"].to_numpy(), some["id"].to_numpy(), matrix(some["vector"].combine_chunks())
+        read = some["lists"].combine_chunks()
+        reader, wanted = np.repeat(np.arange(len(own)), read.value_lengths().to_numpy()), read.flatten().to_numpy()
+        scores = np.full((len(own), len(row)), -np.inf)
+        for one in np.unique(wanted):
+            if one in members:
+                who, what = reader[wanted == one], members[one]
+                scores[np.ix_(who, what)] = asked[who] @ vectors[what].T
+        scores[own[:, None] == row] = -np.inf
+        # Products of equal vectors may differ in their last digits here, so all that come close are computed once more.
+        least = np.partition(scores, -k, axis=1)[:, -k] if len(row) > k else np.full(len(own), -np.inf)
+        slack = 1e-12 * np.linalg.norm(asked, axis=1) * longest
+        query, found = np.nonzero((scores >= (least - slack)[:, None]) & (scores > -np.inf))
+        parts = [slice(i, i + (1 << 15)) for i in range(0, len(query), 1 << 15)]
+        exact = np.concatenate([np.zeros(0), *[(asked[query[p]] * vectors[found[p]]).sum(1) for p in parts]])
+        order = np.lexsort((row[found], ids[found], -exact, query))
+        query, found, exact = query[order], found[order], exact[order]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+        query, found = query[kept], found[kept]
+        out.append(pa.table([own[query], own_ids[query], row[found], ids[found], exact[kept]], names=names))
+    return pa.concat_tables(out)
 
 
 def _search(postings: DataFrame, queries: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
@@ -246,12 +255,13 @@ def nearest_neighbours(
     for r in in_lists.groupBy("list").count().collect():  # one row for each list
         sizes[r["list"]] = r["count"]
     # Neighbouring lists share a block until it is full.
+    most = max(LIST_SIZE, BLOCK_ENTRIES // (lists.centres.shape[1] - 1))
     block_of, filled, block = np.zeros(len(sizes), dtype=np.int32), 0, 0
     for i, size in enumerate(sizes):
-        if filled and filled + size > BLOCK_VECTORS:
+        if filled and filled + size > most:
             block, filled = block + 1, 0
         block_of[i], filled = block, filled + size
-    parts = np.maximum(np.ceil(np.bincount(block_of, sizes) / BLOCK_VECTORS), 1).astype(int).tolist()
+    parts = np.maximum(np.ceil(np.bincount(block_of, sizes) / most), 1).astype(int).tolist()
     blocks = stored(rows.sparkSession.createDataFrame(list(enumerate(parts)), "block int, parts int"))
     postings = in_lists.withColumn("block", F.get(F.lit(block_of.tolist()), F.col("list")))
 
