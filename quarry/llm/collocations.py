@@ -36,6 +36,8 @@ from pyspark.sql import functions as F
 from quarry.llm.scratch import stored
 from quarry.llm.words import hash_strings, in_pieces, text_bytes
 
+#: Phrases with so many occurrences in one block are summed over a task's blocks before they are sent on.
+OFTEN = 8
 #: Bits of the map of frequent phrases: 8 MB, however many phrases there are.
 MAP_BITS = 1 << 26
 BLOCK_BYTES = 4 << 20
@@ -111,6 +113,29 @@ def _counted(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarra
             yield pa.RecordBatch.from_arrays(columns, ["group", "phrase", "n"])
 
 
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same counts, the common phrases once for the whole task.
+
+    Most phrases are rare, and a hash table of all would only cost memory here.
+    """
+
+    def sum_up() -> pa.Table:
+        total = pa.Table.from_batches(common).group_by(["group", "phrase"]).aggregate([("n", "sum")])
+        return total.select(["group", "phrase", "n_sum"]).rename_columns(["group", "phrase", "n"])
+
+    common, rows = [], 0
+    for batch in batches:
+        often = pc.greater_equal(batch.column("n"), OFTEN)
+        yield batch.filter(pc.invert(often))
+        common.append(batch.filter(often))
+        rows += common[-1].num_rows
+        if rows > 500_000:
+            common = sum_up().combine_chunks().to_batches()
+            rows = 0
+    if common:
+        yield from sum_up().to_batches()
+
+
 def _mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         slots = np.unique(_slots(batch.column("group"), batch.column("phrase")))
@@ -139,9 +164,9 @@ def phrase_counts(docs: DataFrame, longest: int, min_count: int, text_column: st
     for length in range(1, longest + 1):
         shared = spark.sparkContext.broadcast(frequent)
         blocks = texts.mapInArrow(
-            lambda batches, k=length, bits=shared: _counted(batches, k, bits.value), "group string, phrase string, n long"
+            lambda batches, k=length, bits=shared: _summed(_counted(batches, k, bits.value)), "group string, phrase string, n long"
         )
-        counts = blocks.groupBy("group", "phrase").agg(F.sum("n").alias("n"))
+        counts = blocks.repartition("group", "phrase").groupBy("group", "phrase").agg(F.sum("n").alias("n"))
         levels.append(stored(counts.where((F.col("n") >= min_count) | F.col("phrase").isNull())))
         if length < longest:
             frequent = frequent.copy()
