@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.jobs import nightly
-from quarry.plans import visits, weblogs
+from quarry.plans import recommend, visits, weblogs
 from quarry.sources.files import read_table, scan_text
 from quarry.sources.tables import ensure_database, overwrite_table, qualified, table_count, write_partitioned
 
@@ -264,3 +264,8 @@ def quarantine_malformed_log_lines(spark: SparkSession, data_dir: str, database:
     overwrite_table(bad, bad_name)
     log.info("clean lines %d, quarantined lines %d", table_count(spark, clean_name), table_count(spark, bad_name))
     return spark.table(bad_name)
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each client ten products it has not looked at, chosen by what similar clients looked at."""
+    return recommend.recommend_products(access_log(spark, data_dir))
