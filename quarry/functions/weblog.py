@@ -74,6 +74,13 @@ def product_rest(url: Column | str) -> Column:
     )
 
 
+def search_query(url: Column | str) -> Column:
+    """The first ``q`` parameter of a search request, as written; NULL for other requests."""
+    query = F.regexp_extract(_col(url), r"^[^?]*\?([^#]*)", 1)
+    searches = (F.substring_index(_col(url), "?", 1) == "/search") & query.rlike(r"(?:^|&)q=")
+    return F.when(searches, F.regexp_extract(query, r"(?:^|&)q=([^&]*)", 1))
+
+
 def event_time(date_text: Column | str) -> Column:
     """UTC instant of a log time text; NULL for '' or text that is no real time."""
     return F.try_to_timestamp(_col(date_text), F.lit(DATE_FORMAT))

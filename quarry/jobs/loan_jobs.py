@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import sort_desc
+from quarry.operators.sampling import weighted_sample
 from quarry.plans import clean_loans as C
 from quarry.plans import loans as P
 from quarry.plans import models
@@ -102,6 +103,13 @@ def clean_loans(spark: SparkSession, data_dir: str, database: str = DATABASE) ->
     return spark.table(name)
 
 
+def loan_sample(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 1) -> DataFrame:
+    """``size`` cleaned loans of both extracts, large amounts likelier, with weights that give unbiased totals."""
+    loans = C.clean_loans(small_loans(spark, data_dir), large_loans(spark, data_dir))
+    # NaN and infinity both lie above the largest finite amount.
+    return weighted_sample(loans.where("amount > 0 AND amount < double('Infinity')"), "amount", size, seed)
+
+
 def loans_out_of_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small loans with far more dollars per retained job than is usual in their sector."""
     return C.loans_out_of_line(small_loans(spark, data_dir))

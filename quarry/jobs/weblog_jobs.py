@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.jobs import nightly
-from quarry.plans import recommend, visits, weblogs
+from quarry.plans import carts, recommend, traffic, visits, weblogs
 from quarry.sources.files import read_table, scan_text
 from quarry.sources.tables import ensure_database, overwrite_table, qualified, table_count, write_partitioned
 
@@ -269,3 +269,38 @@ def quarantine_malformed_log_lines(spark: SparkSession, data_dir: str, database:
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each client ten products it has not looked at, chosen by what similar clients looked at."""
     return recommend.recommend_products(access_log(spark, data_dir))
+
+
+def search_before_cart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the client had last searched for before each add-to-cart."""
+    return carts.search_before_cart(access_log(spark, data_dir))
+
+
+def traffic_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour with its usual number of lines, and whether it lies far outside."""
+    return traffic.traffic_outliers(access_log(spark, data_dir))
+
+
+def return_after_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of visitors still away so many hours after a visit."""
+    return traffic.return_after_visit(access_log(spark, data_dir))
+
+
+def busy_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address ranges that send one percent of the lines or more."""
+    return traffic.busy_networks(access_log(spark, data_dir))
+
+
+def clients_in_period(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Store one summary of clients for each UTC day, then answer every period of up to 31 days from the summaries.
+
+    Storing again replaces only the days that the log has lines of.  Without ``summary_path`` the folder
+    lies in the warehouse and belongs to this application and ``data_dir``.
+    """
+    if summary_path is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        summary_path = f"{warehouse}/client_days-{spark.sparkContext.applicationId}-{zlib.crc32(data_dir.encode()):08x}"
+    summaries = traffic.daily_client_summaries(access_log(spark, data_dir))
+    write_partitioned(summaries, summary_path, "day")
+    stored = spark.read.schema(summaries.schema).parquet(summary_path)
+    return traffic.clients_in_periods(stored, traffic.every_period(stored))

@@ -469,3 +469,15 @@ def infer_column_types(raw: DataFrame) -> DataFrame:
         c = F.col(name).cast("string")
         out.append((tests[chosen](c) if chosen else c).alias(name))
     return raw.select(*out)
+
+
+def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that two releases of an extract hold in different numbers: all columns, ``old_copies`` and ``new_copies``.
+
+    Rows are the same when all columns are equal as written, NULL matching NULL.  Columns are matched by name.
+    """
+    both = old.withColumns({"old_copies": F.lit(1), "new_copies": F.lit(0)}).unionByName(
+        new.withColumns({"old_copies": F.lit(0), "new_copies": F.lit(1)})
+    )
+    counts = both.groupBy(*old.columns).agg(F.sum("old_copies").alias("old_copies"), F.sum("new_copies").alias("new_copies"))
+    return counts.where("old_copies <> new_copies")

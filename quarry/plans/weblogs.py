@@ -250,29 +250,22 @@ def referrer_product_hits(log: DataFrame) -> DataFrame:
     return rows.groupBy("host", "product").agg(F.count(F.lit(1)).alias("hits"))
 
 
+def search_terms(queries: DataFrame) -> DataFrame:
+    """The normalised ``term`` of each distinct ``raw`` query text; texts without a term are left out."""
+    decoded = F.lower(decode_query("raw"))
+    terms = queries.select("raw").distinct().select("raw", F.trim(F.regexp_replace(decoded, r"\s+", " ")).alias("term"))
+    return terms.where(F.col("term") != "")
+
+
 def search_term_counts(log: DataFrame) -> DataFrame:
     """Searches and distinct clients per normalised search term.
 
     The raw ``q`` values are decoded once per distinct value, not per line.
     """
     value = F.col("value")
-    url = W.log_url(value)
-    searches = log.select(
-        W.log_ip(value).alias("ip"),
-        F.substring_index(url, "?", 1).alias("path"),
-        F.regexp_extract(url, r"^[^?]*\?([^#]*)", 1).alias("query"),
-        F.instr(url, "?").alias("has_query"),
-    ).where((F.col("path") == "/search") & (F.col("has_query") > 0))
-    with_q = searches.select(
-        "ip",
-        F.regexp_extract("query", r"(?:^|&)q=([^&]*)", 1).alias("raw"),
-        F.col("query").rlike(r"(?:^|&)q=").alias("has_q"),
-    ).where("has_q")
-    per_raw = with_q.groupBy("raw", "ip").agg(F.count(F.lit(1)).alias("n"))
-    raws = per_raw.select("raw").distinct()
-    decoded = F.lower(decode_query("raw"))
-    terms = raws.select("raw", F.trim(F.regexp_replace(decoded, r"\s+", " ")).alias("term"))
-    joined = per_raw.join(terms, "raw").where(F.col("term") != "")
+    searches = log.select(W.log_ip(value).alias("ip"), W.search_query(W.log_url(value)).alias("raw")).where("raw IS NOT NULL")
+    per_raw = searches.groupBy("raw", "ip").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_raw.join(search_terms(per_raw), "raw")
     return joined.groupBy("term").agg(F.sum("n").cast("bigint").alias("searches"), F.countDistinct("ip").alias("clients"))
 
 
