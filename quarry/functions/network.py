@@ -8,6 +8,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 # Ship these helpers to Python workers by value, so workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +35,7 @@ def networks(ip: str | None) -> list[str] | None:
     ]
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def address_networks(ips: pd.Series) -> pd.Series:
     """``networks`` for a column of addresses; meant for distinct addresses, not for raw lines."""
     return ips.map(networks)
