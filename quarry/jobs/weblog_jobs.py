@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.jobs import nightly
-from quarry.plans import carts, recommend, traffic, visits, weblogs
+from quarry.plans import carts, paths, recommend, traffic, visits, weblogs
 from quarry.sources.files import read_table, scan_text
 from quarry.sources.tables import ensure_database, overwrite_table, qualified, table_count, write_partitioned
 
@@ -78,6 +78,11 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.page_flow(access_log(spark, data_dir))
 
 
+def common_visit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page sequences of any length that many visits share."""
+    return paths.common_visit_paths(access_log(spark, data_dir))
+
+
 def access_log_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of product hits the log job keeps."""
     return weblogs.record_count(access_log(spark, data_dir))

@@ -1,6 +1,11 @@
-"""Most frequent co-occurring item pairs, exact, in two counts at most.
+"""Most frequent co-occurring item pairs, exact.
 
-The support of an item is the number of groups containing it, and a pair is
+A few very large groups would yield nearly all pairs, most of them found nowhere
+else.  So pairs are counted in the other groups first, and only those found there are
+looked up in the large ones.  With ``g`` large groups no other pair is found in more than
+``g``, so the answer is complete if its last count is above ``g``.
+
+Otherwise pairs are counted over all groups, in two counts at most.  The support of an item is the number of groups containing it, and a pair is
 never found in more groups than either of its items.  So pairs are counted
 among the best-supported items first; the n-th best count found there is a
 lower bound, and only items with at least that support can be part of a better
@@ -15,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 #: A group is split into parts in which about this many items meet all the others.
@@ -35,22 +40,33 @@ def _count_pairs(members: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def top_pairs(
-    memberships: DataFrame, group: Sequence[str], item: str, n: int = 100, start_candidates: int = 256
-) -> DataFrame:
-    """The ``n`` unordered item pairs found together in the most groups.
+def _best_outside_large(sets: DataFrame, group: list[str], n: int, ranked: list[Column]) -> list[Row] | None:
+    """The ``n`` best pairs if those of the large groups need not be formed, else None."""
+    large = sets.groupBy(*group).agg(F.count(F.lit(1)).alias("items")).where(F.col("items") > PART_ITEMS).select(*group)
+    most = large.count()
+    pairs = _count_pairs(sets.join(large, group, "left_anti"), group).cache()
+    top = pairs.orderBy(*ranked).limit(n).collect()
+    if most > 0 and len(top) == n:
+        inside = sets.join(large, group, "left_semi")
+        likely = pairs.where(F.col("groups") + most >= top[-1]["groups"])
+        more = (
+            likely.join(inside.withColumnRenamed("item", "item_a"), "item_a")
+            .join(inside.withColumnRenamed("item", "item_b"), [*group, "item_b"])
+            .select("item_a", "item_b", F.lit(1).cast("bigint").alias("groups"))
+        )
+        totals = likely.union(more).groupBy("item_a", "item_b").agg(F.sum("groups").alias("groups"))
+        top = totals.orderBy(*ranked).limit(n).collect()
+    pairs.unpersist()
+    # Pairs of the large groups alone are found in no more than all of these.
+    return top if most == 0 or (len(top) == n and top[-1]["groups"] > most) else None
 
-    ``memberships`` holds (group columns..., item) rows, repeats allowed.
-    Returns ``item_a < item_b`` (code-point order) and ``groups``, ordered by
-    ``groups`` descending, then ``item_a``, then ``item_b``.
-    """
-    g = list(group)
-    sets = memberships.select(*g, F.col(item).alias("item")).where(F.col("item").isNotNull()).distinct().cache()
+
+def _best_by_support(sets: DataFrame, group: list[str], n: int, ranked: list[Column], start_candidates: int) -> list[Row]:
+    """The ``n`` best pairs over all groups, counted among the best-supported items first."""
     support = sets.groupBy("item").agg(F.count(F.lit(1)).alias("s"))
-    ranked = [F.desc("groups"), F.asc("item_a"), F.asc("item_b")]
 
     def best(items: DataFrame) -> DataFrame:
-        return _count_pairs(sets.join(items, "item"), g).orderBy(*ranked).limit(n)
+        return _count_pairs(sets.join(items, "item"), group).orderBy(*ranked).limit(n)
 
     # At most start_candidates rows.
     first = support.orderBy(F.desc("s"), F.asc("item")).limit(start_candidates).select("item")
@@ -59,6 +75,24 @@ def top_pairs(
     wanted = support.where(F.col("s") >= bound).select("item")
     if wanted.count() > start_candidates:
         counts = best(wanted).collect()
+    return counts
+
+
+def top_pairs(
+    memberships: DataFrame, group: Sequence[str], item: str, n: int = 100, start_candidates: int = 256
+) -> DataFrame:
+    """The ``n`` unordered item pairs found together in the most groups.
+
+    ``memberships`` holds (group columns..., item) rows, repeats allowed.
+    Returns ``item_a < item_b`` (code-point order) and ``groups``, ordered by
+    ``groups`` descending, then ``item_a``, then ``item_b``.
+    """
+    g = list(group)
+    sets = memberships.select(*g, F.col(item).alias("item")).where(F.col("item").isNotNull()).distinct().cache()
+    ranked = [F.desc("groups"), F.asc("item_a"), F.asc("item_b")]
+    counts = _best_outside_large(sets, g, n, ranked)
+    if counts is None:
+        counts = _best_by_support(sets, g, n, ranked, start_candidates)
     sets.unpersist()
     return sets.sparkSession.createDataFrame(
         counts, f"item_a {sets.schema['item'].dataType.simpleString()}, item_b {sets.schema['item'].dataType.simpleString()}, groups bigint"

@@ -32,14 +32,18 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_small(small_raw: DataFrame) -> DataFrame:
-    """The small extract with typed, repaired values; it names no business and no address."""
-    columns = _shared(small_raw) | {
+def _small(small_raw: DataFrame) -> dict[str, Column]:
+    return _shared(small_raw) | {
         "feed": F.lit("small"),
         "business_name": F.lit(None).cast("string"),
         "address": F.lit(None).cast("string"),
         "amount": L.cast_double(F.translate("LoanAmount", "$,", "")),
     }
+
+
+def clean_small(small_raw: DataFrame) -> DataFrame:
+    """The small extract with typed, repaired values; it names no business and no address."""
+    columns = _small(small_raw)
     return small_raw.select(*[columns[c].alias(c) for c in CLEAN_COLUMNS])
 
 
@@ -61,20 +65,20 @@ def clean_loans(small_raw: DataFrame, large_raw: DataFrame) -> DataFrame:
 
 def loans_out_of_line(small_raw: DataFrame, spread: float = 3.0) -> DataFrame:
     """Small loans whose dollars per job exceed their sector's upper quartile by ``spread`` quartile ranges."""
+    columns = _small(small_raw)
     loans = (
-        clean_small(small_raw)
+        small_raw.withColumns({c: columns[c] for c in ("amount", "jobs", "sector")})
         .where("amount > 0 AND jobs > 0 AND sector IS NOT NULL")
         .withColumn("amount_per_job", F.col("amount") / F.col("jobs"))
     )
     quartiles = exact_quantiles(loans, "sector", "amount_per_job", {"q1": 0.25, "q3": 0.75})
     limits = quartiles.select("sector", (F.col("q3") + spread * (F.col("q3") - F.col("q1"))).alias("sector_limit"))
-    # Sectors have two digits, so there are at most a hundred limits.
+    # Sectors have two digits, so there are at most a hundred limits.  Texts are cleaned for the loans found only.
+    texts = [columns[c].alias(c) for c in ("city", "lender", "business_type", "approval_date")]
     return (
         loans.join(F.broadcast(limits), "sector")
         .where("amount_per_job > sector_limit")
-        .select(
-            "sector", "city", "lender", "business_type", "approval_date", "amount", "jobs", "amount_per_job", "sector_limit"
-        )
+        .select("sector", *texts, "amount", "jobs", "amount_per_job", "sector_limit")
     )
 
 

@@ -168,3 +168,11 @@ def test_daily_figures_from_the_parsed_log_read_one_day(spark, data_dir):
     one = stored.where("event_day = DATE'2026-03-05'").select("ip")
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_day" in plan
+
+
+def test_only_loans_out_of_line_have_their_texts_cleaned(spark, data_dir):
+    found = loan_jobs.loans_out_of_line(spark, data_dir("sf0.001"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # A plan is printed from its last step to its first.
+    assert 0 <= plan.index("ArrowEvalPython") < plan.index("Join")
+    assert "ArrowEvalPython" not in plan[plan.index("Join"):]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ from quarry.jobs import weblog_jobs
 from quarry.operators.pairs import top_pairs
 from quarry.operators.sessions import sessionize
 from quarry.plans import visits, weblogs
+from quarry.plans.paths import common_visit_paths
 
 GAP = 1800
 
@@ -125,3 +127,26 @@ def test_top_pairs_with_one_very_large_group(spark):
     assert [tuple(r) for r in got.collect()] == [
         ("i0007", "i0900", 3), ("i0001", "i0002", 2), ("i0001", "i0003", 2), ("i0002", "i0003", 2), ("i0000", "i0001", 1)
     ]
+    # The best pair is found without forming the pairs of the large group.
+    best = top_pairs(spark.createDataFrame(rows, "g int, item string"), ["g"], "item", n=1).collect()
+    assert [tuple(r) for r in best] == [("i0007", "i0900", 3)]
+
+
+def test_common_visit_paths_equal_brute_force(spark):
+    dice = random.Random(11)
+    # Log lines made up for this test: thirty visits over three pages, some within a second, and a file that is no page.
+    walks = [[dice.choice(["/a", "/b", "/c?x=1"]) for _ in range(dice.randrange(1, 9))] for _ in range(30)]
+    lines = []
+    for n, pages in enumerate(walks):
+        for step, page in enumerate(pages):
+            at = f"02/Mar/2026:10:{step // 2:02d}:{step % 2:02d} +0000"
+            lines.append(f'10.0.0.{n} - - [{at}] "GET {page} HTTP/1.1" 200 1')
+        lines.append(f'10.0.0.{n} - - [02/Mar/2026:10:00:00 +0000] "GET /site.css HTTP/1.1" 200 1')
+    log = spark.createDataFrame(list(enumerate(lines + lines[:20])), "line_id long, value string")
+    expected = Counter()
+    for pages in walks:
+        clean = [page.split("?")[0] for page in pages]
+        expected.update({tuple(clean[i:j]) for i in range(len(clean)) for j in range(i + 2, len(clean) + 1)})
+    found = {tuple(r["path"]): (r["visits"], r["share"]) for r in common_visit_paths(log).collect()}
+    assert found == {path: (n, n / 30) for path, n in expected.items() if n >= 2}
+    assert common_visit_paths(log.limit(0)).count() == 0
