@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from quarry.operators.ranking import sort_desc
 from quarry.operators.sampling import weighted_sample
 from quarry.plans import clean_loans as C
+from quarry.plans import lenders, models
 from quarry.plans import loans as P
-from quarry.plans import models
 from quarry.sources.files import read_table, require_columns, scan_csv_declared, scan_csv_inferred
 from quarry.sources.tables import (
     append_table,
@@ -120,6 +120,12 @@ def borrower_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.borrower_groups(large_loans(spark, data_dir))
 
 
+def lender_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a lender's name in either extract, with the institution it means and that one's loans in all."""
+    names = small_loans(spark, data_dir).select("Lender").union(large_loans(spark, data_dir).select("Lender"))
+    return lenders.lender_identities(names.toDF("lender"))
+
+
 def audit_band_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-state band labels that failed to convert, with row counts."""
     return P.audit_band_conversion(large_loans(spark, data_dir))
