@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.jobs import nightly
-from quarry.plans import carts, paths, recommend, traffic, visits, weblogs
+from quarry.plans import carts, paths, recommend, sharing, traffic, visits, weblogs
 from quarry.sources.files import read_table, scan_text
 from quarry.sources.tables import ensure_database, overwrite_table, qualified, table_count, write_partitioned
 
@@ -271,6 +271,16 @@ def quarantine_malformed_log_lines(spark: SparkSession, data_dir: str, database:
     return spark.table(bad_name)
 
 
+def share_access_log(spark: SparkSession, data_dir: str, out_path: str, secret: bytes) -> DataFrame:
+    """Write a copy of the log that identifies no client to the new folder ``out_path``; return the copy.
+
+    Keep ``secret`` to give clients the same codes in later copies; it is stored nowhere.
+    """
+    copy = sharing.log_for_sharing(access_log(spark, data_dir), secret)
+    copy.write.parquet(out_path)
+    return spark.read.schema(copy.schema).parquet(out_path)
+
+
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each client ten products it has not looked at, chosen by what similar clients looked at."""
     return recommend.recommend_products(access_log(spark, data_dir))

@@ -309,11 +309,15 @@ def hits_by_day(log: DataFrame) -> DataFrame:
     return hits.withColumn("event_day", W.utc_day(W.event_time("date")))
 
 
-def parsed_lines(log: DataFrame) -> DataFrame:
-    """Every line with its fields in columns and the UTC day of its event last; absent fields as the reports see them."""
+def parsed_lines(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line with its fields in columns and the UTC day of its event last; absent fields as the reports see them.
+
+    ``keep`` names columns of ``log`` to carry in front.
+    """
     value = F.coalesce(F.col("value"), F.lit(""))
     url, status, ts = W.log_url(value), W.log_status(value), W.event_time(W.log_date(value))
     return log.select(
+        *keep,
         "line_id",
         W.log_ip(value).alias("ip"),
         ts.alias("event_time"),
