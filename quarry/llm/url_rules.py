@@ -14,7 +14,8 @@ are filed under the empty token, which every URL has.
 
 Hosts are compared with A-Z in lower case, paths as they are.  A null URL and
 one without ``://`` have an empty host and path.  Repeated rows are judged each
-for itself.
+for itself; an empty table gives an empty result, and URLs of any length are
+read whole.
 """
 
 from __future__ import annotations
@@ -53,9 +54,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(after, F.lit(""))
 
 
-def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
-    """``(action, rule, is_site, regex, tokens)`` from pairs of an action and a rule."""
-    listed = spark.createDataFrame(list(rules), "action string, rule string").distinct()
+def rule_table(spark: SparkSession, rules: DataFrame | Iterable[tuple[str, str]]) -> DataFrame:
+    """``(action, rule, is_site, regex, tokens)`` from a table with ``action`` and ``rule``, or from such pairs."""
+    if not isinstance(rules, DataFrame):
+        rules = spark.createDataFrame(list(rules), "action string, rule string")
+    listed = rules.select("action", "rule").where("action IN ('allow', 'block') AND rule <> ''").distinct()
     escaped = F.regexp_replace("rule", r"([\\.\[\]{}()+?$|\-])", r"\\$1")
     pattern = F.regexp_replace(F.regexp_replace(escaped, r"\*", ".*"), r"\^", "(?:[^A-Za-z0-9]|^|\\$)")
     is_site = ~F.col("rule").rlike(r"[*^]")
@@ -71,9 +74,13 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
 
 
 def judge_urls(
-    pages: DataFrame, rules: Iterable[tuple[str, str]], id_column: str = "page_id", url_column: str = "url"
+    pages: DataFrame, rules: DataFrame | Iterable[tuple[str, str]], id_column: str = "page_id", url_column: str = "url"
 ) -> DataFrame:
-    """One row per page: id, ``host``, ``path``, the site ``rule`` that decides, ``verdict`` and the matching ``pattern``."""
+    """One row per page: id, ``host``, ``path``, the site ``rule`` that decides, ``verdict`` and the matching ``pattern``.
+
+    ``rules`` may be a table of any length with the columns ``action`` and ``rule``, such as a block list
+    read from a file.  Rules that are null or empty, or neither allow nor block, are left out.
+    """
     parts = pages.select(
         F.col(id_column).alias("page_id"), url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path")
     )
