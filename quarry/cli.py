@@ -33,6 +33,8 @@ def available_jobs() -> dict[str, Callable]:
     jobs.pop("access_log", None)
     jobs.pop("small_loans", None)
     jobs.pop("large_loans", None)
+    # Its secret must not stand on a command line, where other users can read it.
+    jobs.pop("share_access_log", None)
     return jobs
 
 
