@@ -164,6 +164,20 @@ def test_live_sessions_with_drain_match_batch_visits(spark):
     assert got == want
 
 
+def test_visits_hold_no_state_store_for_each_shuffle_partition(spark):
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
+    for n in range(2):
+        # A made-up line whose visit goes on in the second run.
+        text = (t0 + dt.timedelta(minutes=20 * n)).strftime("%d/%b/%Y:%H:%M:%S +0000")
+        line = f'10.0.0.1 - - [{text}] "GET /home HTTP/1.1" 200 5 "-" "fixture/1.0"'
+        spark.createDataFrame([(n, "f", t0, line)], SW.ACCESS_LOG_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        query = SW.stream_sessions(SW.log_stream(spark, f"{root}/landing"), db, f"{root}/ck")
+        assert [p["stateOperators"] for p in query.recentProgress] == [[]]
+    SW.drain_sessions(spark, f"{root}/ck", f"{db}.client_sessions_live")
+    assert [r["lines"] for r in spark.table(f"{db}.client_sessions_live").collect()] == [2]
+
+
 def test_lines_behind_the_watermark_are_stored_and_their_visits_restated(spark):
     from quarry.plans import visits
 
