@@ -11,8 +11,8 @@ from quarry.llm import jobs
 from quarry.llm.decontamination import drop_contaminated, find_benchmark_items
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import SHINGLE_WORDS, drop_near_duplicates, near_duplicate_groups, order_sketches
-from quarry.llm.quality import quality_scores, train_quality
-from quarry.llm.samples import labelled_sample
+from quarry.llm.quality import features, quality_scores, train_quality
+from quarry.llm.samples import labelled_documents, labelled_sample
 from quarry.llm.sharding import assign_shards, shard_plan
 from quarry.llm.token_files import document_lengths
 from quarry.llm.toxicity import toxicity_scores, train_toxicity
@@ -178,7 +178,17 @@ def test_token_files_are_stitched_across_blocks(spark, tmp_path):
 def _labelled(spark, folder, column):
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
     unseen = jobs.held_out(F.col("doc_id"))
-    return docs, labelled_sample(docs, labels.where(~unseen), column), labels.where(unseen).select("doc_id", column)
+    learn = labelled_documents if column == "quality" else labelled_sample
+    return docs, learn(docs, labels.where(~unseen), column), labels.where(unseen).select("doc_id", column)
+
+
+def test_quality_is_learned_from_every_labelled_document(spark):
+    # Made-up texts: more good documents than any sample of a few thousand holds, one in 50 unlike the others.
+    texts = ["plain words, in order" if i % 50 else "7 7 7 7 7!" for i in range(7000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.range(7000).select(F.col("id").alias("doc_id"), (F.col("id") >= 100).cast("int").alias("quality"))
+    model = train_quality(labelled_documents(docs, labels, "quality"))
+    assert np.allclose(model.mean, features(pa.array(texts)).mean(0))
 
 
 def test_quality_and_toxicity_on_held_out_documents(spark, data_dir):
@@ -199,5 +209,7 @@ def test_empty_tables(spark, docs):
     assert find_benchmark_items(docs, items).count() == 0 and drop_contaminated(none, items).count() == 0
     assert shard_plan(none).count() == 0 and mix_sources(none, max_repeats=2.0).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
-    for column, train, score in (("toxic", train_toxicity, toxicity_scores), ("quality", train_quality, quality_scores)):
-        assert score(docs, train(labelled_sample(docs, labels, column))).count() == docs.count()
+    for column, learn, train, score in (
+        ("toxic", labelled_sample, train_toxicity, toxicity_scores), ("quality", labelled_documents, train_quality, quality_scores)
+    ):
+        assert score(docs, train(learn(docs, labels, column))).count() == docs.count()
