@@ -11,7 +11,7 @@ from quarry.llm import jobs
 from quarry.llm.decontamination import drop_contaminated, find_benchmark_items
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import SHINGLE_WORDS, drop_near_duplicates, near_duplicate_groups, order_sketches
-from quarry.llm.quality import features, quality_scores, train_quality
+from quarry.llm.quality import features, quality_scores, text_features, train_quality
 from quarry.llm.samples import labelled_documents, labelled_sample
 from quarry.llm.sharding import assign_shards, shard_plan
 from quarry.llm.token_files import document_lengths
@@ -191,6 +191,27 @@ def test_quality_is_learned_from_every_labelled_document(spark):
     assert np.allclose(model.mean, features(pa.array(texts)).mean(0))
 
 
+def test_texts_stay_in_place_when_labels_join_them(spark, docs):
+    labels = spark.range(5).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        plan = labelled_documents(docs, labels, "quality")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_scores_from_stored_features_equal_those_from_texts(spark):
+    # Made-up texts, one of them null.
+    texts = [None if i == 3 else "plain words, in order" if i % 2 else f"{i} 7 7 7!" for i in range(40)]
+    docs = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, label int")
+    described = text_features(docs, "doc_id", "label")
+    model = train_quality(docs)
+    assert np.allclose(train_quality(described).weights, model.weights)
+    assert sorted(quality_scores(described, model).collect()) == sorted(quality_scores(docs, model).collect())
+
+
 def test_quality_and_toxicity_on_held_out_documents(spark, data_dir):
     folder = data_dir("sf0.1")
     docs, sample, unseen = _labelled(spark, folder, "quality")
