@@ -12,7 +12,7 @@ from quarry.llm.decontamination import drop_contaminated, find_benchmark_items
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import SHINGLE_WORDS, drop_near_duplicates, near_duplicate_groups, order_sketches
 from quarry.llm.quality import features, quality_scores, text_features, train_quality
-from quarry.llm.samples import labelled_documents, labelled_sample
+from quarry.llm.samples import labelled_documents
 from quarry.llm.sharding import assign_shards, shard_plan
 from quarry.llm.token_files import document_lengths
 from quarry.llm.toxicity import toxicity_scores, train_toxicity
@@ -178,8 +178,7 @@ def test_token_files_are_stitched_across_blocks(spark, tmp_path):
 def _labelled(spark, folder, column):
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
     unseen = jobs.held_out(F.col("doc_id"))
-    learn = labelled_documents if column == "quality" else labelled_sample
-    return docs, learn(docs, labels.where(~unseen), column), labels.where(unseen).select("doc_id", column)
+    return docs, labelled_documents(docs, labels.where(~unseen), column), labels.where(unseen).select("doc_id", column)
 
 
 def test_quality_is_learned_from_every_labelled_document(spark):
@@ -191,6 +190,18 @@ def test_quality_is_learned_from_every_labelled_document(spark):
     assert np.allclose(model.mean, features(pa.array(texts)).mean(0))
 
 
+def test_toxicity_is_learned_from_every_piece_of_the_documents(spark):
+    # Made-up texts: each of the four pieces has a toxic word of its own.
+    words = ["zorbat", "quimple", "vexnod", "gruntal"]
+    label = (F.col("id") % 3 == 0).cast("int")
+    word = F.get(F.array(*map(F.lit, words)), F.pmod(F.xxhash64("id"), F.lit(4)).cast("int"))
+    text = F.concat_ws(" ", F.lit("some plain text number"), F.col("id").cast("string"), F.when(label == 1, word))
+    model = train_toxicity(spark.range(1200).select("id", text.alias("text"), label.alias("label")), piece_documents=300)
+    unseen = [(i, f"some plain text number x{i} {word}") for i, word in enumerate([*words, "", "more"])]
+    scores = toxicity_scores(spark.createDataFrame(unseen, "doc_id long, text string"), model).collect()
+    assert [r["score"] >= 0.5 for r in sorted(scores)] == [True] * 4 + [False] * 2
+
+
 def test_texts_stay_in_place_when_labels_join_them(spark, docs):
     labels = spark.range(5).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
     size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -230,7 +241,5 @@ def test_empty_tables(spark, docs):
     assert find_benchmark_items(docs, items).count() == 0 and drop_contaminated(none, items).count() == 0
     assert shard_plan(none).count() == 0 and mix_sources(none, max_repeats=2.0).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
-    for column, learn, train, score in (
-        ("toxic", labelled_sample, train_toxicity, toxicity_scores), ("quality", labelled_documents, train_quality, quality_scores)
-    ):
-        assert score(docs, train(learn(docs, labels, column))).count() == docs.count()
+    for column, train, score in (("toxic", train_toxicity, toxicity_scores), ("quality", train_quality, quality_scores)):
+        assert score(docs, train(labelled_documents(docs, labels, column))).count() == docs.count()
