@@ -15,7 +15,7 @@ from quarry.llm.decontamination import drop_contaminated
 from quarry.llm.jobs import toxicity_model
 from quarry.llm.mixing import mix_sources, spread_copies
 from quarry.llm.near_duplicates import drop_near_duplicates
-from quarry.llm.scratch import stored
+from quarry.llm.scratch import few_texts_at_once, stored
 from quarry.llm.sharding import assign_shards
 from quarry.llm.toxicity import toxicity_score
 from quarry.sources import read_table
@@ -26,6 +26,7 @@ SHARDS = 16
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.5; documents without an id are judged like all others."""
     model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
+    few_texts_at_once(spark)  # the scores are computed when the result is written
     return docs.where(toxicity_score(spark, model, F.col("text")) < 0.5)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,6 +15,7 @@ from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import SHINGLE_WORDS, drop_near_duplicates, near_duplicate_groups, order_sketches
 from quarry.llm.quality import features, quality_scores, text_features, train_quality
 from quarry.llm.samples import labelled_documents
+from quarry.llm.scratch import TEXTS_AT_ONCE, stored_texts
 from quarry.llm.sharding import assign_shards, shard_plan
 from quarry.llm.token_files import document_lengths
 from quarry.llm.toxicity import toxicity_scores, train_toxicity
@@ -102,6 +105,30 @@ def test_each_row_is_judged_by_its_own_text(spark):
     assert sorted(map(tuple, kept), key=str) == [(1, "four five six"), (1, "one two three"), (None, "seven eight")]
 
 
+def test_python_gets_few_whole_texts_at_a_time(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    rows = stored_texts(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "rows long")).collect()
+    assert sum(r["rows"] for r in rows) == 5000
+    assert max(r["rows"] for r in rows) <= TEXTS_AT_ONCE
+    assert spark.conf.get(name) == before
+
+
+def test_hashing_long_texts_takes_little_memory():
+    texts = pa.array([" ".join(words(1, 1000)) * 100] * 8)
+    hash_words(texts[:1])
+    tracemalloc.start()
+    found = hash_words(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak - found.hashes.nbytes < 7 * texts.nbytes
+
+
 def test_benchmark_items_inside_long_documents(spark, docs):
     base = words(1, 300)
     items = [
