@@ -13,6 +13,7 @@ from quarry.plans import loans as P
 from quarry.plans import weblogs
 from quarry.session import checkpoint_dir
 from quarry.streaming import loans as SL
+from quarry.streaming import sessions as SS
 from quarry.streaming import weblogs as SW
 
 
@@ -95,6 +96,33 @@ def test_dedupe_stream_matches_batch_rule_on_real_lines(spark, data_dir, dataset
     assert got == sorted(want)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, SS.BROADCAST_KEYS])
+def test_only_lines_with_copies_are_grouped(spark, monkeypatch, broadcast_keys):
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+    h = dt.timedelta(hours=1)
+    # Made-up deliveries: 50 lines that come once in each run, a copy within a run, one in the next run, one out of order.
+    first = [(i, "f", t0 + h, f"once {i}") for i in range(50)]
+    first += [(100, "f", t0, "a"), (101, "f", t0 + h, "a"), (102, "f", t0 + 2 * h, "b"), (103, "f", t0 + 30 * h, "c")]
+    second = [(i, "f", t0 + 40 * h, f"once {i}") for i in range(200, 250)]
+    second += [(300, "f", t0 + 41 * h, "b"), (301, "f", t0 + 20 * h, "c")]
+    grouped, counts = SS._grouped, []
+
+    def counted(rows, kind):
+        counts.append(rows.count())
+        return grouped(rows, kind)
+
+    monkeypatch.setattr(SS, "_grouped", counted)
+    monkeypatch.setattr(SS, "BROADCAST_KEYS", broadcast_keys)
+    root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
+    for rows in (first, second):
+        spark.createDataFrame(rows, SW.ACCESS_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        SW.stream_dedupe(SW.log_stream(spark, f"{root}/landing"), db, f"{root}/ck")
+    SW.drain_first_arrivals(spark, f"{root}/ck", f"{db}.access_log_deduplicated")
+    kept = sorted(r["line_id"] for r in spark.table(f"{db}.access_log_deduplicated").collect())
+    assert kept == [*range(50), 100, 102, *range(200, 250), 301]
+    assert counts == [2, 4]
+
+
 def test_windowed_hits_with_drain_match_batch_counts(spark, data_dir):
     log = spark.read.parquet(f"{data_dir('sf0.001')}/access_log.parquet")
     root, db = run_dir(spark), f"live_{uuid.uuid4().hex[:8]}"
